@@ -27,19 +27,20 @@ def message_bucket(order_col: str = "message_id", bits: int = MESSAGE_BUCKET_BIT
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: str, values: Mapping[str, Column],
-                 bucket: Column | None = None) -> DataFrame:
+                 bucket: Column | None = None, tie_breaker: str | None = None) -> DataFrame:
     """Add inclusive running sums of ``values`` per ``keys`` in ``order``.
 
-    ``order`` must be unique within a key (collapse exact copies first and carry
-    their count as a weight). ``bucket`` must be a non-decreasing function of
-    ``order``; it defaults to :func:`message_bucket`.
+    ``order`` (with ``tie_breaker`` when given) must be unique within a key:
+    collapse exact copies first and carry their count as a weight. ``bucket`` must
+    be a non-decreasing function of ``order``; it defaults to :func:`message_bucket`.
     """
+    order_cols = [order] + ([tie_breaker] if tie_breaker else [])
     keys = list(keys)
     bucket = message_bucket(order) if bucket is None else bucket
     staged = df.withColumn("_bucket", bucket)
     for name, value in values.items():
         staged = staged.withColumn(f"_v_{name}", value.cast("long"))
-    inner = (Window.partitionBy(*keys, "_bucket").orderBy(order)
+    inner = (Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for name in values:
         staged = staged.withColumn(f"_in_{name}", F.sum(f"_v_{name}").over(inner))
@@ -60,6 +61,28 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: str, values: Mapping
     return joined.drop(*drop)
 
 
+def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                      out: str, bucket: Column) -> DataFrame:
+    """``value`` of the previous row per key in ``order`` (null for the first row).
+
+    Bucketed like :func:`running_sums`: the previous row inside the same bucket is a
+    ``lag``; the first row of a bucket takes the last value of the nearest earlier
+    non-empty bucket, found on the small table of per-bucket last values.
+    """
+    keys = list(keys)
+    staged = df.withColumn("_bucket", bucket)
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    staged = staged.withColumn("_lag", F.lag(value).over(inner))
+    lasts = staged.groupBy(*keys, "_bucket").agg(
+        F.max_by(F.col(value), F.struct(*order)).alias("_last"))
+    prior = Window.partitionBy(*keys).orderBy("_bucket")
+    carried = lasts.select(*keys, "_bucket", F.lag("_last").over(prior).alias("_carry"))
+    joined = staged.join(carried, on=[*keys, "_bucket"], how="inner")
+    return (joined.withColumn(out, F.when(F.col("_lag").isNotNull(), F.col("_lag"))
+                              .otherwise(F.col("_carry")))
+            .drop("_bucket", "_lag", "_carry"))
+
+
 def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
                    default) -> DataFrame:
     """Value of ``value`` on the previous row of the same key, else ``default``.

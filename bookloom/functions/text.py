@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from bookloom.runtime import ship_package
+
 # The characters Python's str.strip() and str.isspace() treat as white space.
 WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003"
               "\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
@@ -64,6 +66,7 @@ def clean_text(paragraphs: Column) -> Column:
     together with that line end, character references are decoded (a second time,
     as narration did), and no-break spaces become spaces.
     """
+    ship_package()
     joined = F.array_join(paragraphs, "\n\n")
     dehyphened = F.replace(joined, F.lit("-\n"), F.lit(""))
     return F.replace(unescape_entities(dehyphened), F.lit("\u00a0"), F.lit(" "))
