@@ -17,6 +17,7 @@ A small event-driven pass over the markup with the standard library's
 
 from __future__ import annotations
 
+import html
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -109,3 +110,16 @@ def paragraphs_of(html: str | None, options: ParagraphOptions = ParagraphOptions
     parser.feed(html)
     parser.close()
     return parser.paragraphs
+
+
+def clean_paragraph_text(paragraphs: list[str] | None) -> str | None:
+    """Chapter text from paragraphs: blank-line join, hyphen line ends merged,
+    character references decoded again, no-break spaces made spaces.
+
+    The same rule as :func:`bookloom.functions.text.clean_text`, for use inside a
+    Python pass that already holds the paragraphs.
+    """
+    if paragraphs is None:
+        return None
+    joined = "\n\n".join(paragraphs).replace("-\n", "")
+    return html.unescape(joined).replace("\xa0", " ")

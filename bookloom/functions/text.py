@@ -97,14 +97,18 @@ def export_base_name(title: Column) -> Column:
 
 
 def symbol_ratio(text: Column) -> Column:
-    """Share of characters of the lower-cased text that are not letters or digits."""
+    """Share of characters of the lower-cased text that are not letters or digits.
+
+    Symbols are counted as the length left after deleting every letter and digit,
+    one regex pass producing one string (no array of matches).
+    """
     lowered = F.lower(text)
     n = F.char_length(lowered)
-    symbols = F.regexp_count(lowered, F.lit(f"[^{ALNUM_CLASS}]"))
+    symbols = F.char_length(F.regexp_replace(lowered, f"[{ALNUM_CLASS}]+", ""))
     return F.when(n > 0, symbols.cast("double") / n.cast("double")).otherwise(F.lit(0.0))
 
 
 def count_literal(text: Column, literal: str) -> Column:
-    """Non-overlapping occurrences of ``literal`` (as ``str.count``)."""
-    pattern = "".join("\\" + ch if not ch.isalnum() else ch for ch in literal)
-    return F.regexp_count(text, F.lit(pattern))
+    """Non-overlapping occurrences of ``literal`` (as ``str.count``), by plain replacement."""
+    removed = F.char_length(text) - F.char_length(F.replace(text, F.lit(literal), F.lit("")))
+    return (removed / F.lit(len(literal))).cast("int")

@@ -20,7 +20,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, StringType,
                                StructType)
 
 from bookloom.functions import epub as archive_rules
-from bookloom.functions.markup import ParagraphOptions, paragraphs_of
+from bookloom.functions.markup import ParagraphOptions, clean_paragraph_text, paragraphs_of
 from bookloom.runtime import ship_package
 
 SCAN_SCHEMA = StructType([
@@ -32,12 +32,14 @@ SCAN_SCHEMA = StructType([
     StructField("href", StringType()),
     StructField("html", StringType()),
     StructField("paragraphs", ArrayType(StringType())),
+    StructField("text", StringType()),
     StructField("error", StringType()),
 ])
 _ARROW_SCHEMA = pa.schema([
     ("book_id", pa.string()), ("valid", pa.bool_()), ("messages", pa.list_(pa.string())),
     ("item_index", pa.int32()), ("spine_index", pa.int32()), ("href", pa.string()),
-    ("html", pa.string()), ("paragraphs", pa.list_(pa.string())), ("error", pa.string()),
+    ("html", pa.string()), ("paragraphs", pa.list_(pa.string())), ("text", pa.string()),
+    ("error", pa.string()),
 ])
 _OUT_BATCH_BYTES = 32 * 1024 * 1024
 
@@ -88,7 +90,8 @@ def _scan(batches: Iterator[pa.RecordBatch], do_audit: bool, do_documents: bool,
                 emit(i, book_id=book_id, valid=valid, messages=messages,
                      item_index=doc["item_index"], spine_index=doc["spine_index"],
                      href=doc["href"], html=doc["html"] if keep_html else None,
-                     paragraphs=paragraphs, error=doc["error"])
+                     paragraphs=paragraphs, text=clean_paragraph_text(paragraphs),
+                     error=doc["error"])
                 if size >= _OUT_BATCH_BYTES:
                     yield flush()
             if not docs:
@@ -120,7 +123,20 @@ def scan_archives(books: DataFrame, audit: bool = True, documents: bool = True,
         return _scan(batches, audit, documents, only_valid_documents, keep_html, paragraphs,
                      passthrough, out_schema)
 
-    return books.select("book_id", "content", *passthrough).mapInArrow(run, spark_schema)
+    return spread(books.select("book_id", "content", *passthrough)).mapInArrow(run, spark_schema)
+
+
+def spread(books: DataFrame) -> DataFrame:
+    """Give the archive pass at least one task per core.
+
+    A large library arrives in many files and splits and is left as it is (no
+    shuffle of archive bytes). A small table stored as a few row groups would run
+    the whole pass in a few tasks, so it is spread round-robin first.
+    """
+    cores = books.sparkSession.sparkContext.defaultParallelism
+    if books.rdd.getNumPartitions() < cores:
+        return books.repartition(cores)
+    return books
 
 
 def _arrow_type(dtype):

@@ -135,3 +135,14 @@ def test_size_message_rounds_half_even(spark):
     got = [r[0] for r in df.select(books.size_message(F.col("n"))).collect()]
     assert got == [f"File size exceeds 10 MB (actual size: {n / 1048576:.2f} MB)"
                    for n in (10485761, 10 * 1048576 + 131072, 11010048)]
+
+
+def test_python_and_column_cleaning_agree(spark):
+    from bookloom.functions.markup import clean_paragraph_text
+    rng = random.Random(5)
+    parts = ["a", "-", "\n", "&amp;", "&amp;lt;", "&#160;", "\xa0", "&eacute;", "x-\ny", " ", "&bogus;"]
+    rows = [([("".join(rng.choice(parts) for _ in range(rng.randint(0, 12))))
+              for _ in range(rng.randint(0, 4))],) for _ in range(200)]
+    df = spark.createDataFrame(rows, "p array<string>")
+    for row in df.select("p", T.clean_text(F.col("p")).alias("t")).collect():
+        assert row.t == clean_paragraph_text(row.p)
