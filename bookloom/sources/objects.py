@@ -111,3 +111,42 @@ def stitch_segments(objects: DataFrame) -> DataFrame:
                     name.alias("name"), digits.alias("digits"), "size", "content")
             .filter(F.col("digits") != "")
             .withColumn("n", F.col("digits").try_cast("decimal(38,0)")))
+
+
+def read_object_store(spark, root: str, glob: str = "*") -> DataFrame:
+    """Objects stored as files under ``root`` as rows of (path, size, updated_at, content).
+
+    ``path`` is the object key relative to ``root``. Files are read with Spark's
+    ``binaryFile`` source; ``glob`` filters file names, and the size filter a caller
+    adds on ``size`` is pushed into the file listing. Zero-byte files are skipped by
+    the source, so stored tables remain the record of empty objects.
+    """
+    base = root.rstrip("/") + "/"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", glob).load(root))
+    key = F.regexp_replace(F.col("path"), r"^file:", "")
+    prefix = F.regexp_replace(F.lit(base), r"^file:", "")
+    return files.select(
+        F.when(key.startswith(prefix), F.expr("substr(regexp_replace(path, '^file:', ''), "
+                                              f"{len(base.removeprefix('file:')) + 1})"))
+        .otherwise(key).alias("path"),
+        F.col("length").alias("size"), F.col("modificationTime").alias("updated_at"), "content")
+
+
+def scan_books(spark, root: str) -> DataFrame:
+    """Stored EPUBs at ``{book}/books/{book}.epub`` as book_id, filename, content."""
+    objects = read_object_store(spark, root, "*.epub")
+    pattern = r"^([^/]+)/books/([^/]+)$"
+    return (objects.filter(F.col("path").rlike(pattern))
+            .select(F.regexp_extract("path", pattern, 1).alias("book_id"),
+                    F.regexp_extract("path", pattern, 2).alias("filename"), "content"))
+
+
+def scan_text_objects(spark, root: str) -> DataFrame:
+    """Chapter and chunk text files of a store, in the shape of the text object table."""
+    return read_object_store(spark, root, "*.txt")
+
+
+def scan_audio_segments(spark, root: str) -> DataFrame:
+    """Audio files of a store, in the shape of the audio object table."""
+    return read_object_store(spark, root, "*.mp3")
