@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from bookloom.functions.text import export_base_name
 from bookloom.operators import tracking
+from bookloom.session import checkpoint_root
 
 
 class TrackerState:
     """The tracker's state after a log of valid events, computed once and shared.
 
-    ``events`` are valid tracker rows (one per delivery). Every derived table is a
-    lazy DataFrame; nothing is collected.
+    ``events`` are valid tracker rows (one per delivery). The collapsed events are
+    written once to the shared checkpoint folder (``materialize``): every report
+    branches from them several times, and without it each branch would scan and
+    parse the whole message log again. Every derived table is a lazy DataFrame;
+    nothing is collected.
     """
 
-    def __init__(self, events: DataFrame):
+    def __init__(self, events: DataFrame, materialize: bool = True):
         self.events = events
-        self.distinct = tracking.collapse_copies(events)
+        distinct = tracking.collapse_copies(events)
+        if materialize:
+            checkpoint_root(events.sparkSession)
+            distinct = distinct.checkpoint(eager=True)
+        self.distinct = distinct
         self.completions = tracking.book_completions(self.distinct)
         self.statuses = tracking.latest_status(
             tracking.status_writes(self.distinct, self.completions))
