@@ -35,7 +35,7 @@ class SpeechBackend:
     """Interface of a speech service client.
 
     Subclasses implement :meth:`synthesize`. :meth:`open` is called once per task on
-    the executor, so a network client is created there, never pickled from the driver.
+    the executor, so a network client is created there, never serialized with the task.
     """
 
     def open(self) -> None:

@@ -2,7 +2,7 @@
 
 Each row carries its object key and bytes; every task writes its own rows through
 ``pyarrow.fs`` to the store named by a URI (a local path, HDFS, S3, ...), so no
-payload passes through the driver. Writes are idempotent: the same key gets the
+payload is collected into one process. Writes are idempotent: the same key gets the
 same bytes on a retried task.
 """
 
