@@ -40,12 +40,15 @@ def build_session(master: str | None = None, app_name: str = "bookloom",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised stage tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; only when that is unset (a local
-    run or a test) is a fresh folder made for this session.
+    A cluster names it in ``spark.checkpoint.dir``. Only a local-mode session (a
+    laptop run or a test) without it gets a fresh folder of its own; on a cluster
+    an unset folder is an error, since a machine-local folder is not shared.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="bookloom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
