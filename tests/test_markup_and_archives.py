@@ -128,8 +128,9 @@ def test_admission_order_and_chapters(spark):
     assert [(c.book_id, c.chapter_index, c.title, c.text) for c in chapters] == [
         ("ok", 1, "chap_01", "This is the content of chapter 1."),
         ("ok", 2, "chap_02", "This is the content of chapter 2.")]
-    again = books.split_books(uploads).first()
-    assert again.chapter_id == chapters[0].chapter_id
+    again = books.split_books(uploads).orderBy("chapter_index").collect()
+    assert [c.chapter_id for c in again] == [c.chapter_id for c in chapters]
+    assert len({c.chapter_id for c in chapters}) == 2
 
 
 def test_size_limit(spark):
