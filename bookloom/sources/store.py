@@ -12,6 +12,8 @@ import posixpath
 
 from pyspark.sql import DataFrame
 
+from bookloom.runtime import ship_package
+
 
 def write_objects(df: DataFrame, root: str, key_col: str = "path", content_col: str = "content") -> None:
     """Write ``content_col`` bytes of every row to ``{root}/{key}``."""
@@ -31,4 +33,5 @@ def write_objects(df: DataFrame, root: str, key_col: str = "path", content_col:
             with filesystem.open_output_stream(path) as out:
                 out.write(bytes(data))
 
+    ship_package()
     df.select(key_col, content_col).foreachPartition(write_partition)
