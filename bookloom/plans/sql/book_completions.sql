@@ -21,7 +21,9 @@ WITH raw AS (
         CASE WHEN ok THEN json_extract_string(j, '$.chapter_uuid') END AS chapter_id,
         CASE WHEN ok THEN json_extract_string(j, '$.chapter_title') END AS chapter_title,
         CASE WHEN ok THEN json_extract_string(j, '$.status') END AS status,
-        CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.chunk_index') AS INTEGER) END AS chunk_index
+        CASE WHEN ok THEN TRY_CAST(json_extract_string(j, '$.chunk_index') AS INTEGER) END AS chunk_index,
+        CASE WHEN j IS NOT NULL AND json_type(j) = 'OBJECT' AND json_type(j, '$.book_uuid') = 'VARCHAR'
+             THEN json_extract_string(j, '$.book_uuid') END AS body_book_id
     FROM typed
 ), checked AS (
     SELECT *,
