@@ -1,0 +1,59 @@
+"""Joining audio segments by container: WAV frames and MP3 frames without tags.
+
+Plain Python over one chapter's segments at a time (``wave`` from the standard
+library; MP3 tags are recognised by their fixed headers). Byte-level
+concatenation, which needs none of this, stays on the JVM.
+"""
+
+from __future__ import annotations
+
+import io
+import wave
+
+
+def _id3v2_length(data: bytes) -> int:
+    """Length of a leading ID3v2 tag (header, body and optional footer), else 0."""
+    if len(data) < 10 or data[:3] != b"ID3":
+        return 0
+    size = 0
+    for byte in data[6:10]:
+        size = (size << 7) | (byte & 0x7F)
+    footer = 10 if data[5] & 0x10 else 0
+    return min(len(data), 10 + size + footer)
+
+
+def mp3_frames(data: bytes) -> bytes:
+    """The audio frames of an MP3 file: leading ID3v2 and trailing ID3v1 tags removed."""
+    body = data[_id3v2_length(data):]
+    if len(body) >= 128 and body[-128:-125] == b"TAG":
+        body = body[:-128]
+    return body
+
+
+def join_mp3(segments: list[bytes]) -> bytes:
+    """One MP3 stream: the first segment's leading tag, then every segment's frames."""
+    if not segments:
+        return b""
+    head = segments[0][:_id3v2_length(segments[0])]
+    return head + b"".join(mp3_frames(s) for s in segments)
+
+
+def join_wav(segments: list[bytes]) -> bytes:
+    """One WAV file holding every segment's frames in order; all must share one format."""
+    frames, params = [], None
+    for data in segments:
+        with wave.open(io.BytesIO(data), "rb") as reader:
+            fmt = (reader.getnchannels(), reader.getsampwidth(), reader.getframerate())
+            if params is None:
+                params = fmt
+            elif fmt != params:
+                raise ValueError(f"segment format {fmt} differs from {params}")
+            frames.append(reader.readframes(reader.getnframes()))
+    out = io.BytesIO()
+    with wave.open(out, "wb") as writer:
+        channels, width, rate = params
+        writer.setnchannels(channels)
+        writer.setsampwidth(width)
+        writer.setframerate(rate)
+        writer.writeframes(b"".join(frames))
+    return out.getvalue()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bookloom.sources import objects as layout
 
 
-def stitch_chapters(segments: DataFrame) -> DataFrame:
+def stitch_chapters(segments: DataFrame, container: str | None = None) -> DataFrame:
     """Concatenate each chapter's audio segments in numeric chunk order.
 
     ``segments`` is :func:`bookloom.sources.objects.stitch_segments` output. The
@@ -16,7 +16,12 @@ def stitch_chapters(segments: DataFrame) -> DataFrame:
     values (index, then name), so the result does not depend on row order or
     partitioning. A chapter's audio is one value and must fit in one task, which
     holds for audio of any real chapter.
+
+    ``container`` ``"wav"`` or ``"mp3"`` joins by container instead (see
+    :func:`stitch_by_container`).
     """
+    if container is not None:
+        return stitch_by_container(segments, container)
     ordered = F.expr("listagg(content, X'') WITHIN GROUP (ORDER BY n, name)")
     return (segments.groupBy("book_id", "chapter_id")
             .agg(F.count("*").cast("int").alias("n_segments"),
@@ -123,3 +128,37 @@ def storage_by_book(uploads: DataFrame, text_objects: DataFrame, audio_objects:
     return (up.unionByName(tx).unionByName(au)
             .groupBy("book_id", "kind")
             .agg(F.count("*").alias("n_objects"), F.sum("size").cast("long").alias("n_bytes")))
+
+
+STITCH_SCHEMA = ("book_id string, chapter_id string, n_segments int, first_index int, last_index int, "
+                 "audio binary, n_bytes bigint, error string")
+
+
+def stitch_by_container(segments: DataFrame, container: str) -> DataFrame:
+    """Join each chapter's segments as one ``wav`` file or one ``mp3`` stream.
+
+    WAV segments are merged frame by frame under one header (formats must agree);
+    MP3 segments keep their frames and only the first segment's leading tag. Each
+    chapter is one group of ``applyInPandas``; a chapter that cannot be joined gets
+    null audio and an error.
+    """
+    from bookloom.functions import containers
+    from bookloom.runtime import ship_package
+    join = {"wav": containers.join_wav, "mp3": containers.join_mp3}[container]
+
+    def per_chapter(pdf):
+        import pandas as pd
+        pdf = pdf.sort_values(["n", "name"], kind="stable")
+        audio, error = None, None
+        try:
+            audio = join([bytes(b) for b in pdf["content"]])
+        except Exception as exc:
+            error = f"{type(exc).__name__}: {exc}"
+        return pd.DataFrame([{
+            "book_id": pdf["book_id"].iloc[0], "chapter_id": pdf["chapter_id"].iloc[0],
+            "n_segments": len(pdf), "first_index": int(pdf["n"].min()), "last_index": int(pdf["n"].max()),
+            "audio": audio, "n_bytes": None if audio is None else len(audio), "error": error}])
+
+    ship_package()
+    return (segments.select("book_id", "chapter_id", "name", F.col("n").cast("long").alias("n"), "content")
+            .groupBy("book_id", "chapter_id").applyInPandas(per_chapter, STITCH_SCHEMA))

@@ -1,0 +1,53 @@
+"""Joining WAV and MP3 segments by container."""
+
+from __future__ import annotations
+
+import io
+import wave
+
+from bookloom.functions.containers import join_mp3, join_wav, mp3_frames
+from bookloom.operators.audio import stitch_chapters
+
+
+def _wav(frames: bytes, rate: int = 8000) -> bytes:
+    out = io.BytesIO()
+    with wave.open(out, "wb") as w:
+        w.setnchannels(1)
+        w.setsampwidth(2)
+        w.setframerate(rate)
+        w.writeframes(frames)
+    return out.getvalue()
+
+
+def _id3(body: bytes) -> bytes:
+    size = len(body)
+    syncsafe = bytes([(size >> 21) & 0x7F, (size >> 14) & 0x7F, (size >> 7) & 0x7F, size & 0x7F])
+    return b"ID3\x04\x00\x00" + syncsafe + body
+
+
+def test_wav_frames_are_joined_in_order():
+    joined = join_wav([_wav(b"\x01\x00" * 3), _wav(b"\x02\x00" * 2)])
+    with wave.open(io.BytesIO(joined), "rb") as r:
+        assert r.getnframes() == 5 and r.readframes(5) == b"\x01\x00" * 3 + b"\x02\x00" * 2
+
+
+def test_mp3_tags_are_stripped_but_the_first():
+    first = _id3(b"title") + b"\xff\xfbAAAA"
+    second = _id3(b"x" * 200) + b"\xff\xfbBBBB" + b"TAG" + b"\0" * 125
+    assert mp3_frames(second) == b"\xff\xfbBBBB"
+    assert join_mp3([first, second]) == _id3(b"title") + b"\xff\xfbAAAA\xff\xfbBBBB"
+
+
+def test_stitch_by_container_orders_numerically_and_reports_mixed_formats(spark):
+    rows = [("b", "c", "chunk_10.mp3", "10", 10, _wav(b"\x03\x00")),
+            ("b", "c", "chunk_2.mp3", "2", 2, _wav(b"\x02\x00")),
+            ("b", "c", "chunk_1.mp3", "1", 1, _wav(b"\x01\x00")),
+            ("b", "mixed", "chunk_1.mp3", "1", 1, _wav(b"\x01\x00", rate=8000)),
+            ("b", "mixed", "chunk_2.mp3", "2", 2, _wav(b"\x01\x00", rate=16000))]
+    segments = spark.createDataFrame(rows, "book_id string, chapter_id string, name string, digits string, "
+                                           "n long, content binary")
+    got = {r.chapter_id: r for r in stitch_chapters(segments, container="wav").collect()}
+    with wave.open(io.BytesIO(got["c"].audio), "rb") as r:
+        assert r.readframes(3) == b"\x01\x00\x02\x00\x03\x00"
+    assert (got["c"].n_segments, got["c"].first_index, got["c"].last_index) == (3, 1, 10)
+    assert got["mixed"].audio is None and got["mixed"].error
