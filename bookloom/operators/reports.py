@@ -13,16 +13,16 @@ from bookloom.session import checkpoint_root
 class TrackerState:
     """The tracker's state after a log of valid events, computed once and shared.
 
-    ``events`` are valid tracker rows (one per delivery). The collapsed events are
-    written once to the shared checkpoint folder (``materialize``): every report
-    branches from them several times, and without it each branch would scan and
-    parse the whole message log again. Every derived table is a lazy DataFrame;
+    ``events`` are valid tracker rows (one per delivery). The collapsed events, with
+    their per-member set changes, are written once to the shared checkpoint folder
+    (``materialize``): every report branches from them several times, and without
+    it each branch would parse the message log and shuffle the events again. Every derived table is a lazy DataFrame;
     nothing is collected.
     """
 
     def __init__(self, events: DataFrame, materialize: bool = True):
         self.events = events
-        distinct = tracking.collapse_copies(events)
+        distinct = tracking.add_member_deltas(tracking.collapse_copies(events))
         if materialize:
             checkpoint_root(events.sparkSession)
             distinct = distinct.checkpoint(eager=True)

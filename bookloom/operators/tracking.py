@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookloom.functions.scans import previous_value, running_sums
+from bookloom.functions.scans import running_sums
 
 EVENT_FIELDS = ["message_id", "published_at", "operation", "book_id", "chapter_id",
                 "chapter_title", "chunk_index", "status"]
@@ -30,6 +30,40 @@ def collapse_copies(events: DataFrame) -> DataFrame:
     return events.groupBy(*EVENT_FIELDS).agg(F.count("*").alias("copies"))
 
 
+def add_member_deltas(ev: DataFrame) -> DataFrame:
+    """Per-member changes that the set scans sum, in one window pass.
+
+    Chapter events (per book and chapter) get ``d_chapter_size`` (membership change)
+    and ``d_chapter_open`` (change of "member and not completed"); chunk events (per
+    chapter and index) get ``d_chunk_size``. Both kinds share one window keyed by
+    (kind, parent, member), so the events are shuffled once; other rows get 0.
+    """
+    op = F.col("operation")
+    is_chapter = op.isin("add_chapter", "remove_chapter", "update_chapter_status")
+    is_chunk = op.isin("add_chunk", "remove_chunk")
+    kind = F.when(is_chapter, F.lit("chapter")).when(is_chunk, F.lit("chunk"))
+    parent = F.when(is_chapter, F.col("book_id")).otherwise(F.col("chapter_id"))
+    member = F.when(is_chapter, F.col("chapter_id")).otherwise(F.col("chunk_index").cast("string"))
+    flag = (F.when(op.isin("add_chapter", "add_chunk"), 1)
+            .when(op.isin("remove_chapter", "remove_chunk"), 0))
+    own_status = (F.when(op == "add_chapter", F.lit("uploaded"))
+                  .when(op == "remove_chapter", F.lit("completed"))
+                  .otherwise(F.col("status")))
+    staged = ev.withColumn("_kind", kind).withColumn("_parent", parent).withColumn("_member", member)
+    upto = (Window.partitionBy("_kind", "_parent", "_member").orderBy("message_id")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ordered = Window.partitionBy("_kind", "_parent", "_member").orderBy("message_id")
+    staged = (staged.withColumn("_in", F.coalesce(F.last(flag, ignorenulls=True).over(upto), F.lit(0)))
+              .withColumn("_open", ((F.col("_in") == 1) & is_chapter & (own_status != "completed")).cast("int")))
+    d_in = F.col("_in") - F.coalesce(F.lag("_in").over(ordered), F.lit(0))
+    d_open = F.col("_open") - F.coalesce(F.lag("_open").over(ordered), F.lit(0))
+    return (staged
+            .withColumn("d_chapter_size", F.when(is_chapter, d_in).otherwise(0))
+            .withColumn("d_chapter_open", F.when(is_chapter, d_open).otherwise(0))
+            .withColumn("d_chunk_size", F.when(is_chunk, d_in).otherwise(0))
+            .drop("_kind", "_parent", "_member", "_in", "_open"))
+
+
 def chunk_entity_id(chapter_id: Column, chunk_index: Column) -> Column:
     return F.concat(chapter_id, F.lit(":chunk_"), chunk_index.cast("string"))
 
@@ -62,29 +96,16 @@ def book_completions(ev: DataFrame) -> DataFrame:
     belong to one book, as the tracker's per-book view assumes.
     """
     op = F.col("operation")
-    chapter_ops = ev.filter(op.isin("add_chapter", "remove_chapter", "update_chapter_status"))
-    # Per (book, chapter): membership after each event (status updates keep it), and
-    # whether the chapter is an unfinished member (in the set, status not completed).
-    flag = F.when(op == "add_chapter", 1).when(op == "remove_chapter", 0)
-    own_status = (F.when(op == "add_chapter", F.lit("uploaded"))
-                  .when(op == "remove_chapter", F.lit("completed"))
-                  .otherwise(F.col("status")))
-    upto = (Window.partitionBy("book_id", "chapter_id").orderBy("message_id")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ordered = Window.partitionBy("book_id", "chapter_id").orderBy("message_id")
-    member = F.coalesce(F.last(flag, ignorenulls=True).over(upto), F.lit(0))
-    ev2 = (chapter_ops.withColumn("_member", member)
-           .withColumn("_open", ((F.col("_member") == 1) & (own_status != "completed")).cast("int"))
-           .withColumn("d_size", F.col("_member") - F.coalesce(F.lag("_member").over(ordered), F.lit(0)))
-           .withColumn("d_open", F.col("_open") - F.coalesce(F.lag("_open").over(ordered), F.lit(0)))
-           .drop("_member", "_open"))
+    if "d_chapter_size" not in ev.columns:
+        ev = add_member_deltas(ev)
+    ev2 = ev.filter(op.isin("add_chapter", "remove_chapter", "update_chapter_status"))
     is_done = (op == "update_chapter_status") & (F.col("status") == "completed")
     scanned = running_sums(
         ev2, ["book_id"], "message_id",
         {"total": F.when(op == "add_chapter", F.col("copies")).otherwise(0),
          "completed": F.when(is_done, F.col("copies")).otherwise(0),
-         "size": F.col("d_size"),
-         "unfinished": F.col("d_open")})
+         "size": F.col("d_chapter_size"),
+         "unfinished": F.col("d_chapter_open")})
     by_count = (scanned
                 .filter(is_done
                         & (F.col("completed") - F.col("copies") < F.col("total"))
@@ -192,13 +213,11 @@ def stitch_triggers(ev: DataFrame) -> DataFrame:
     :func:`expand_times` turns it into rows.
     """
     op = F.col("operation")
+    if "d_chunk_size" not in ev.columns:
+        ev = add_member_deltas(ev)
     chunk_ops = ev.filter(op.isin("add_chunk", "remove_chunk")).select(
-        "message_id", "book_id", "chapter_id", "chunk_index", "copies", "published_at",
-        "operation", (op == "add_chunk").cast("int").alias("member_after"))
-    chunk_ops = previous_value(chunk_ops, ["chapter_id", "chunk_index"], "message_id",
-                               "member_after", "member_before", 0)
-    scanned = running_sums(chunk_ops, ["chapter_id"], "message_id",
-                           {"size": F.col("member_after") - F.col("member_before")})
+        "message_id", "book_id", "chapter_id", "copies", "published_at", "operation", "d_chunk_size")
+    scanned = running_sums(chunk_ops, ["chapter_id"], "message_id", {"size": F.col("d_chunk_size")})
     return (scanned.filter((F.col("operation") == "remove_chunk") & (F.col("size") == 0))
             .select("message_id", "book_id", "chapter_id", "published_at",
                     F.col("copies").alias("times")))
