@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bookloom.functions.text import export_base_name
 from bookloom.operators import tracking
-from bookloom.session import checkpoint_root
+from bookloom.session import materialize as materialize_table
 
 
 class TrackerState:
@@ -24,8 +24,7 @@ class TrackerState:
         self.events = events
         distinct = tracking.add_member_deltas(tracking.collapse_copies(events))
         if materialize:
-            checkpoint_root(events.sparkSession)
-            distinct = distinct.checkpoint(eager=True)
+            distinct = materialize_table(distinct, "tracker-events")
         self.distinct = distinct
         self.completions = tracking.book_completions(self.distinct)
         self.statuses = tracking.latest_status(

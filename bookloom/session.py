@@ -58,3 +58,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for a named stage output."""
     return os.path.join(checkpoint_root(spark), name)
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as a Parquet stage table in the shared checkpoint folder and
+    return it read back: later branches scan only the columns they use, and the
+    lineage before it is cut, so a lost executor never recomputes the earlier stages."""
+    import uuid
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
