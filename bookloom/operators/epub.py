@@ -133,6 +133,8 @@ def spread(books: DataFrame) -> DataFrame:
     shuffle of archive bytes). A small table stored as a few row groups would run
     the whole pass in a few tasks, so it is spread round-robin first.
     """
+    if books.isStreaming:
+        return books
     cores = books.sparkSession.sparkContext.defaultParallelism
     if books.rdd.getNumPartitions() < cores:
         return books.repartition(cores)

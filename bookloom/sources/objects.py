@@ -134,12 +134,8 @@ def read_object_store(spark, root: str, glob: str = "*") -> DataFrame:
 
 
 def scan_books(spark, root: str) -> DataFrame:
-    """Stored EPUBs at ``{book}/books/{book}.epub`` as book_id, filename, content."""
-    objects = read_object_store(spark, root, "*.epub")
-    pattern = r"^([^/]+)/books/([^/]+)$"
-    return (objects.filter(F.col("path").rlike(pattern))
-            .select(F.regexp_extract("path", pattern, 1).alias("book_id"),
-                    F.regexp_extract("path", pattern, 2).alias("filename"), "content"))
+    """Stored EPUBs as book_id, filename, content (ids as in :func:`uploads_from_files`)."""
+    return read_upload_files(spark, root).select("book_id", "filename", "content")
 
 
 def scan_text_objects(spark, root: str) -> DataFrame:
@@ -150,3 +146,34 @@ def scan_text_objects(spark, root: str) -> DataFrame:
 def scan_audio_segments(spark, root: str) -> DataFrame:
     """Audio files of a store, in the shape of the audio object table."""
     return read_object_store(spark, root, "*.mp3")
+
+
+def uploads_from_files(files: DataFrame, root: str) -> DataFrame:
+    """EPUB files (``binaryFile`` rows) in the shape of the upload table.
+
+    The book id is the ``{book}`` of a ``{book}/books/{book}.epub`` key, else a
+    uuid-shaped SHA-256 digest of the key; the declared type follows the extension
+    (``.epub`` is ``application/epub+zip``); received_at is the file's time.
+    """
+    base = root.rstrip("/").removeprefix("file:") + "/"
+    key = F.regexp_replace(F.col("path"), r"^file:", "")
+    rel = F.when(key.startswith(base), F.substring(key, len(base) + 1, 1 << 30)).otherwise(key)
+    laid_out = F.regexp_extract(rel, r"^([^/]+)/books/\1\.epub$", 1)
+    h = F.sha2(rel, 256)
+    digest_id = F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                            F.substring(h, 17, 4), F.substring(h, 21, 12))
+    filename = F.substring_index(rel, "/", -1)
+    return files.select(
+        F.when(laid_out != "", laid_out).otherwise(digest_id).alias("book_id"),
+        rel.alias("path"), filename.alias("filename"),
+        F.when(F.lower(filename).endswith(".epub"), F.lit("application/epub+zip")).alias("content_type"),
+        F.col("length").alias("length"), "content", F.col("modificationTime").alias("received_at"))
+
+
+def read_upload_files(spark, root: str, stream: bool = False) -> DataFrame:
+    """EPUB files under ``root`` as uploads, in batch or as a stream of new files."""
+    reader = spark.readStream if stream else spark.read
+    reader = reader.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.[eE][pP][uU][bB]")
+    if stream:
+        reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    return uploads_from_files(reader.load(root), root)

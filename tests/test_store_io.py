@@ -38,3 +38,26 @@ def test_books_are_found_by_layout(spark):
     write_objects(spark.createDataFrame([("b9/books/b9.epub", b"PK..")], "path string, content binary"), root)
     rows = layout.scan_books(spark, root).collect()
     assert [(r.book_id, r.filename, bytes(r.content)) for r in rows] == [("b9", "b9.epub", b"PK..")]
+
+
+def test_epub_files_become_uploads_in_batch_and_stream(spark):
+    from bookloom.operators import books
+    from bookloom.streaming import jobs
+    from tests.test_markup_and_archives import SAMPLE, make_epub
+    root = tempfile.mkdtemp(prefix="bookloom-epubs-")
+    good = make_epub(SAMPLE)
+    files = [("b1/books/b1.epub", good), ("drop/My Book.EPUB", good), ("drop/notes.epub", b"not a zip")]
+    write_objects(spark.createDataFrame(files, "path string, content binary"), root)
+    uploads = layout.read_upload_files(spark, root)
+    rows = {r.path: r for r in uploads.collect()}
+    assert rows["b1/books/b1.epub"].book_id == "b1"
+    assert len(rows["drop/My Book.EPUB"].book_id) == 36
+    assert rows["drop/My Book.EPUB"].content_type == "application/epub+zip"
+    batch = sorted((r.book_id, r.accepted) for r in books.admit_uploads(uploads).collect())
+
+    work = tempfile.mkdtemp(prefix="bookloom-epub-stream-")
+    stream = layout.read_upload_files(spark, root, stream=True)
+    jobs.run_available(books.admit_uploads(stream).select("book_id", "accepted"), f"{work}/ckpt",
+                       jobs.batch_writer(f"{work}/out"))
+    live = sorted((r.book_id, r.accepted) for r in spark.read.parquet(f"{work}/out/batch=*").collect())
+    assert live == batch and sum(a for _, a in batch) == 2
