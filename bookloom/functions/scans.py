@@ -81,14 +81,3 @@ def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return (joined.withColumn(out, F.when(F.col("_lag").isNotNull(), F.col("_lag"))
                               .otherwise(F.col("_carry")))
             .drop("_bucket", "_lag", "_carry"))
-
-
-def previous_value(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str,
-                   default) -> DataFrame:
-    """Value of ``value`` on the previous row of the same key, else ``default``.
-
-    Used on per-member keys (one chapter of one book, one chunk of one chapter),
-    whose event counts are small once exact copies are collapsed.
-    """
-    w = Window.partitionBy(*keys).orderBy(order)
-    return df.withColumn(out, F.coalesce(F.lag(value, 1).over(w), F.lit(default)))

@@ -4,8 +4,8 @@ Schemas are always declared, never inferred, so a malformed file fails fast and
 column pruning reaches the Parquet scan.
 """
 
-from pyspark.sql.types import (ArrayType, BinaryType, BooleanType, IntegerType, LongType,
-                               StringType, StructField, StructType, TimestampType)
+from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
 BOOK_UPLOADS = StructType([
     StructField("book_id", StringType()),
@@ -38,22 +38,6 @@ TABLES = {
     "queue_messages": QUEUE_MESSAGES,
 }
 
-# One row per XHTML document of an archive (or one error row per unreadable archive).
-BOOK_DOCUMENTS = StructType([
-    StructField("book_id", StringType()),
-    StructField("item_index", IntegerType()),
-    StructField("spine_index", IntegerType()),
-    StructField("href", StringType()),
-    StructField("html", StringType()),
-    StructField("error", StringType()),
-])
-
-STRUCTURE_AUDIT = StructType([
-    StructField("book_id", StringType()),
-    StructField("valid", BooleanType()),
-    StructField("messages", ArrayType(StringType())),
-])
-
 CHAPTER_STATUS = StructType([
     StructField("chapter_id", StringType()),
     StructField("status", StringType()),

@@ -113,3 +113,34 @@ def test_narration_estimate(spark, medium, expected):
     got = {r.book_id: (r.n_chapters, r.n_chunks, r.n_bytes, r.n_chars, r.max_chunk_bytes, r.n_oversized,
                        r.n_empty) for r in rows}
     assert got == expected[3]
+
+
+def test_drop_reason_summary(spark, medium, expected):
+    outcomes, report = expected[0], expected[1]
+    want = {b: [0, 0, 0, 0, 0, 0] for b, check in outcomes.items() if check is None}
+    order = [None, "empty", "title_keyword", "symbol_ratio", "link_count"]
+    for book_id, _, _, _, _, reason in report:
+        want[book_id][0] += 1
+        want[book_id][1 + order.index(reason)] += 1
+    rows = content.drop_reason_summary(spark, medium).collect()
+    got = {r.book_id: [r.n_documents, r.n_kept, r.n_empty, r.n_title_keyword, r.n_symbol_ratio,
+                       r.n_link_count] for r in rows}
+    assert got == want
+
+
+def test_upload_rejections_daily(spark, medium, expected):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    path = os.path.join(medium, "book_uploads.parquet")
+    uploads = con.execute(f"SELECT book_id, CAST(received_at AS DATE), length, content "
+                          f"FROM read_parquet('{path}')").fetchall()
+    groups = {}
+    for book_id, day, length, data in uploads:
+        key = (day, expected[0][book_id] or "accepted")
+        n, total, files = groups.get(key, (0, 0, set()))
+        if data is not None:
+            files = files | {bytes(data)}
+        groups[key] = (n + 1, total + (length or 0), files)
+    want = {k: (n, total, len(files)) for k, (n, total, files) in groups.items()}
+    rows = content.upload_rejections_daily(spark, medium).collect()
+    assert {(r.day, r.outcome): (r.n_uploads, r.n_bytes, r.n_distinct_files) for r in rows} == want
