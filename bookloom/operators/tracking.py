@@ -42,8 +42,12 @@ def add_member_deltas(ev: DataFrame) -> DataFrame:
     is_chapter = op.isin("add_chapter", "remove_chapter", "update_chapter_status")
     is_chunk = op.isin("add_chunk", "remove_chunk")
     kind = F.when(is_chapter, F.lit("chapter")).when(is_chunk, F.lit("chunk"))
-    parent = F.when(is_chapter, F.col("book_id")).otherwise(F.col("chapter_id"))
-    member = F.when(is_chapter, F.col("chapter_id")).otherwise(F.col("chunk_index").cast("string"))
+    # Rows that belong to no set get their own message id as key, so they spread
+    # evenly instead of sharing one null key in a single window partition.
+    parent = (F.when(is_chapter, F.col("book_id")).when(is_chunk, F.col("chapter_id"))
+              .otherwise(F.col("message_id").cast("string")))
+    member = (F.when(is_chapter, F.col("chapter_id")).when(is_chunk, F.col("chunk_index").cast("string"))
+              .otherwise(F.lit("")))
     flag = (F.when(op.isin("add_chapter", "add_chunk"), 1)
             .when(op.isin("remove_chapter", "remove_chunk"), 0))
     own_status = (F.when(op == "add_chapter", F.lit("uploaded"))
