@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bookloom.functions.chunking import DEFAULT_MAX_BYTES
 from bookloom.operators import books, chunks, lifecycle, speech
 from bookloom.plans import tracker
-from bookloom.session import scratch_path
+from bookloom.session import materialize, scratch_path
 from bookloom.sources import objects as layout
 from bookloom.sources import read_table
 
@@ -32,15 +32,20 @@ def run_pipeline(uploads: DataFrame, backend: speech.SpeechBackend, work_dir: st
                  max_bytes: int = DEFAULT_MAX_BYTES) -> AudiobookRun:
     """Admit, split, chunk, speak and stitch a library of uploads.
 
-    Speech output is written once to ``work_dir`` (a shared folder) and read back,
-    so later actions never call the backend again. A chapter gets audio only when
-    every one of its chunks was spoken.
+    The archive pass, the chapters and the chunks are each written once as stage
+    tables in the shared checkpoint folder, and speech output once to ``work_dir``;
+    every later use reads them back, so no Python pass or speech call is repeated.
+    A chapter gets audio only when every one of its chunks was spoken.
     """
     spark = uploads.sparkSession
-    admissions = books.admit_uploads(uploads)
-    chapters = books.split_books(uploads)
-    chunk_rows = chunks.chunk_chapters(chapters, max_bytes,
-                                       keep=("book_id", "chapter_id", "chapter_index"))
+    # One archive pass, written once: admissions and chapters both come from it.
+    scanned = materialize(books.scan_uploads(uploads), "archive-scan")
+    admissions = books.admissions_of_scan(scanned)
+    chapters = materialize(
+        books.number_chapters(books.filter_content(books.documents_of_scan(scanned))).drop("item_index"),
+        "chapters")
+    chunk_rows = materialize(chunks.chunk_chapters(chapters, max_bytes,
+                                                   keep=("book_id", "chapter_id", "chapter_index")), "chunks")
     audio_path = f"{work_dir}/chunk_audio"
     spoken = speech.synthesize_chunks(chunk_rows.select("book_id", "chapter_id", "chunk_index", "text"),
                                       backend, partitions=spark.sparkContext.defaultParallelism)
@@ -94,3 +99,39 @@ def export_files(plan: DataFrame, audio_objects: DataFrame, out_root: str) -> Da
              .select(F.concat_ws("/", "book_id", "file_name").alias("path"), "content"))
     write_objects(found, out_root)
     return plan.filter(~F.col("has_audio"))
+
+
+def narrate_library(uploads: DataFrame, backend: speech.SpeechBackend, store_root: str,
+                    tables_root: str, max_bytes: int = DEFAULT_MAX_BYTES) -> AudiobookRun:
+    """Run the whole pipeline and write every stage where the services keep it.
+
+    * accepted EPUBs to ``{store}/{book}/books/{book}.epub``, rejected uploads with
+      their reason to the ``quarantine_uploads`` table;
+    * chapter texts to ``{book}/chapters/{chapter}.txt`` and chunk texts to
+      ``{book}/chunks/{chapter}/chunk_{i}.txt``;
+    * chunk speech to ``{book}/chunks/{chapter}/audio/chunk_{i}.mp3`` and chapter
+      audio to ``{book}/audio/{chapter}.mp3``;
+    * lifecycle events and job messages to the ``lifecycle_messages`` table.
+
+    Payloads are written by the executors; speech is called once (its output is a
+    stage table under ``tables_root``).
+    """
+    from bookloom.sources.store import write_objects
+    run = run_pipeline(uploads, backend, f"{tables_root}/speech", max_bytes)
+    admissions = run.admissions.select("book_id", "accepted", "reject_check", "reject_reason")
+    admissions.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{tables_root}/quarantine_uploads")
+    accepted = uploads.join(admissions.filter("accepted").select("book_id"), "book_id", "left_semi")
+    write_objects(accepted.select(F.format_string("%s/books/%s.epub", "book_id", "book_id").alias("path"),
+                                  "content"), store_root)
+    write_objects(run.chapters.select(F.format_string("%s/chapters/%s.txt", "book_id", "chapter_id").alias("path"),
+                                      F.encode("text", "UTF-8").alias("content")), store_root)
+    write_objects(run.chunks.select(F.format_string("%s/chunks/%s/chunk_%d.txt", "book_id", "chapter_id",
+                                                    "chunk_index").alias("path"),
+                                    F.encode("text", "UTF-8").alias("content")), store_root)
+    write_objects(run.chunk_audio.filter(F.col("error").isNull()).select(
+        F.format_string("%s/chunks/%s/audio/chunk_%d.mp3", "book_id", "chapter_id", "chunk_index").alias("path"),
+        F.col("audio").alias("content")), store_root)
+    write_objects(run.chapter_audio.select(F.format_string("%s/audio/%s.mp3", "book_id", "chapter_id").alias("path"),
+                                           F.col("audio").alias("content")), store_root)
+    run.events.write.mode("overwrite").parquet(f"{tables_root}/lifecycle_messages")
+    return run

@@ -144,3 +144,13 @@ def test_upload_rejections_daily(spark, medium, expected):
     want = {k: (n, total, len(files)) for k, (n, total, files) in groups.items()}
     rows = content.upload_rejections_daily(spark, medium).collect()
     assert {(r.day, r.outcome): (r.n_uploads, r.n_bytes, r.n_distinct_files) for r in rows} == want
+
+
+def test_single_pass_scan_gives_the_same_admissions_and_chapters(spark, medium, expected):
+    from bookloom.operators import books
+    from bookloom.sources import read_table
+    scanned = books.scan_uploads(read_table(spark, medium, "book_uploads"))
+    got = {r.book_id: r.reject_check for r in books.admissions_of_scan(scanned).collect()}
+    assert got == expected[0]
+    chapters = books.number_chapters(books.filter_content(books.documents_of_scan(scanned))).collect()
+    assert sorted((r.book_id, r.chapter_index, r.title, r.text, r.n_bytes) for r in chapters) == sorted(expected[2])

@@ -75,3 +75,24 @@ def test_strict_chunk_laws(spark, text, budget):
     chunks = spark.createDataFrame([(text,)], "t string").select(strict_chunks(F.col("t"), budget)).first()[0]
     assert all(0 < len(c.encode()) <= budget for c in chunks)
     assert "".join("".join(chunks).split()) == "".join(text.split())
+
+
+def test_library_run_writes_every_stage(spark):
+    from bookloom.operators.audio import stitch_chapters
+    from bookloom.plans.pipeline import narrate_library
+    from bookloom.sources import objects as layout
+    store_root = tempfile.mkdtemp(prefix="bookloom-lib-store-")
+    tables_root = tempfile.mkdtemp(prefix="bookloom-lib-tables-")
+    uploads = _uploads(spark, [("id123456", "book.epub", "application/epub+zip", make_epub(SAMPLE)),
+                               ("bad", "bad.epub", "text/plain", b"x")])
+    run = narrate_library(uploads, speech.DigestBackend(), store_root, tables_root)
+    quarantined = spark.read.parquet(f"{tables_root}/quarantine_uploads").collect()
+    assert [(q.book_id, q.reject_check) for q in quarantined] == [("bad", "not_epub")]
+    assert [b.book_id for b in layout.scan_books(spark, store_root).collect()] == ["id123456"]
+    catalog = layout.text_object_catalog(layout.scan_text_objects(spark, store_root))
+    chapter_texts = sorted(r.text for r in catalog.filter(F.col("level") == "chapter").collect())
+    assert chapter_texts == sorted(r.text for r in run.chapters.collect())
+    restitched = sorted((r.chapter_id, bytes(r.audio)) for r in
+                        stitch_chapters(layout.stitch_segments(layout.scan_audio_segments(spark, store_root))).collect())
+    assert restitched == sorted((r.chapter_id, bytes(r.audio)) for r in run.chapter_audio.collect())
+    assert spark.read.parquet(f"{tables_root}/lifecycle_messages").count() == run.events.count()
