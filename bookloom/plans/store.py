@@ -203,3 +203,25 @@ def synthesize_and_store(chunk_rows: DataFrame, out_path: str, backend: speech.S
     result = speech.synthesize_chunks(chunk_rows, backend, existing=existing)
     result.write.mode("append").parquet(out_path)
     return chunk_rows.sparkSession.read.parquet(out_path)
+
+
+def speech_job_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Chunks whose speech job was delivered more than once: every delivery is a paid
+    backend call, so extra deliveries times the chunk's text size is the waste.
+
+    Deliveries are valid speech-queue rows (redeliveries of one message included),
+    grouped per chunk with a count (map-side combined); the chunk's text size comes
+    from the store object written without leading zeros in the index.
+    """
+    from bookloom.operators import messages
+    raw = read_table(spark, root, "queue_messages")
+    jobs = (messages.valid_jobs(raw, "speech")
+            .groupBy("book_id", "chapter_id", "chunk_index")
+            .agg(F.count("*").alias("n_deliveries"), F.count_distinct("message_id").alias("n_messages"))
+            .filter(F.col("n_deliveries") > 1))
+    texts = _texts(spark, root).select("path", F.col("size").alias("text_bytes"))
+    keyed = jobs.withColumn("path", layout.chunk_text_path(F.col("book_id"), F.col("chapter_id"),
+                                                            F.col("chunk_index")))
+    return (keyed.join(texts, "path", "left")
+            .select("book_id", "chapter_id", "chunk_index", "n_messages", "n_deliveries", "text_bytes",
+                    ((F.col("n_deliveries") - 1) * F.col("text_bytes")).alias("extra_bytes")))
