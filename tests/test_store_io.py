@@ -13,6 +13,7 @@ from bookloom.sources.store import write_objects
 
 def test_text_and_audio_round_trip(spark):
     root = tempfile.mkdtemp(prefix="bookloom-store-")
+    # Objects made up for the test.
     texts = [("b1/chapters/c1.txt", "Chapter text.\n\nSecond paragraph.".encode()),
              ("b1/chunks/c1/chunk_1.txt", "é夜 chunk".encode()),
              ("b1/chunks/c1/chunk_2.txt", b"two")]
