@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bookloom.functions.chunking import DEFAULT_MAX_BYTES, narration_chunks
 from bookloom.operators import books, epub
+from bookloom.session import materialize
 from bookloom.sources import read_table
 
 
@@ -102,13 +103,16 @@ def duplicate_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Uploads whose exact bytes were uploaded more than once, and the first of each group.
 
     Files are grouped by SHA-256 and length of their bytes, so contents never move
-    in a shuffle; a group's summary is aggregated map-side and joined back (a very
-    common file is a skewed key, which adaptive skew-join splitting handles).
+    in a shuffle; the bytes are read and hashed once into a small stage table, a
+    group's summary is aggregated map-side and joined back (a very common file is a
+    skewed key, which adaptive skew-join splitting handles).
     """
-    files = (_uploads(spark, root)
-             .filter(F.col("content").isNotNull() & (F.octet_length("content") > 0))
-             .select("book_id", "received_at", F.sha2("content", 256).alias("digest"),
-                     F.octet_length("content").alias("n")))
+    files = materialize(
+        _uploads(spark, root)
+        .filter(F.col("content").isNotNull() & (F.octet_length("content") > 0))
+        .select("book_id", "received_at", F.sha2("content", 256).alias("digest"),
+                F.octet_length("content").alias("n")),
+        "upload-digests")
     groups = (files.groupBy("digest", "n")
               .agg(F.count("*").alias("copies"),
                    F.min_by("book_id", F.struct("received_at", "book_id")).alias("first_book_id"))
