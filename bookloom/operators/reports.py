@@ -88,23 +88,24 @@ def chapter_title_collisions(listing: DataFrame) -> DataFrame:
 def entity_error_log(parsed: DataFrame) -> DataFrame:
     """Per book, rejected messages and reported failures in message id order.
 
-    ``parsed`` is :func:`bookloom.operators.messages.parse_messages` output.
+    ``parsed`` is :func:`bookloom.operators.messages.parse_messages` output. Both
+    kinds of error come from one pass over it (no union of two scans): a rejected
+    row is filed under the body's ``book_uuid`` with its reason, a valid status
+    update to ``failed`` under its book as ``failed {book|chapter|chunk}``.
     """
-    rejected = (parsed.filter(F.col("reject_reason").isNotNull()
-                              & F.col("body_book_id").isNotNull()
-                              & (F.col("body_book_id") != ""))
-                .select(F.col("body_book_id").alias("book_id"), "message_id",
-                        F.col("reject_reason").alias("message")))
     op = F.col("operation")
     entity = (F.when(op == "update_book_status", "book")
               .when(op == "update_chapter_status", "chapter")
               .when(op == "update_chunk_status", "chunk"))
-    failed = (parsed.filter((F.col("queue") == "tracker") & F.col("reject_reason").isNull()
-                            & (F.col("status") == "failed") & entity.isNotNull())
-              .select("book_id", "message_id",
-                      F.concat(F.lit("failed "), entity).alias("message")))
-    return (rejected.unionByName(failed)
-            .groupBy("book_id")
+    rejected = (F.col("reject_reason").isNotNull() & F.col("body_book_id").isNotNull()
+                & (F.col("body_book_id") != ""))
+    failed = ((F.col("queue") == "tracker") & F.col("reject_reason").isNull()
+              & (F.col("status") == "failed") & entity.isNotNull())
+    errors = parsed.filter(rejected | failed).select(
+        F.when(rejected, F.col("body_book_id")).otherwise(F.col("book_id")).alias("book_id"),
+        "message_id",
+        F.when(rejected, F.col("reject_reason")).otherwise(F.concat(F.lit("failed "), entity)).alias("message"))
+    return (errors.groupBy("book_id")
             .agg(F.sort_array(F.collect_list(F.struct("message_id", "message"))).alias("errors"))
             .select("book_id", F.size("errors").cast("long").alias("n_errors"), "errors"))
 

@@ -100,10 +100,8 @@ def book_activity_sessions(spark: SparkSession, root: str,
     number are both computed in hour buckets, so a very busy book is spread over
     many tasks instead of one sorted partition.
     """
-    ev = (tracker_state(spark, root).events
-          .dropDuplicates(["message_id"])
-          .select("book_id", "message_id", "chapter_id",
-                  F.unix_micros("published_at").alias("t")))
+    ev = (tracker_state(spark, root).distinct
+          .select("book_id", "message_id", "chapter_id", F.unix_micros("published_at").alias("t")))
     hour = F.floor(F.col("t") / F.lit(3_600_000_000))
     with_prev = previous_in_order(ev, ["book_id"], ["t", "message_id"], "t", "t_prev", hour)
     flagged = with_prev.withColumn(
