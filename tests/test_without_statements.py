@@ -134,3 +134,11 @@ def test_retry_failed_speech_job(spark, medium, rounds):
     missing = store.missing_chunk_audio(spark, medium).filter(F.col("chunk_index") > 0).count()
     assert len(out) <= missing
     assert all(r.error is None and r.attempts == 1 for r in out)
+
+
+def test_progress_as_of_after_the_last_delivery_is_progress(spark, medium):
+    from bookloom.plans import tracker
+    late = tracker.book_progress_as_of(spark, medium, as_of="2030-01-01 00:00:00").drop("as_of")
+    assert sorted(late.collect()) == sorted(tracker.book_progress(spark, medium).collect())
+    early = tracker.book_progress_as_of(spark, medium, as_of="2026-01-01 00:00:00")
+    assert early.count() == 0
