@@ -106,7 +106,7 @@ def test_strict_chunks_on_stored_chapters(spark, medium):
 
 class FlakyBackend(speech.SpeechBackend):
     """A made-up backend for the test: texts starting with 'x' always fail; others
-    fail on the first attempt of each task (the test retries round by round)."""
+    fail on their first attempt in a task and succeed when retried."""
 
     def open(self):
         self.calls = Counter()
