@@ -154,3 +154,30 @@ def test_single_pass_scan_gives_the_same_admissions_and_chapters(spark, medium,
     assert got == expected[0]
     chapters = books.number_chapters(books.filter_content(books.documents_of_scan(scanned))).collect()
     assert sorted((r.book_id, r.chapter_index, r.title, r.text, r.n_bytes) for r in chapters) == sorted(expected[2])
+
+
+def test_reconcile_uploads_events(spark, medium, expected):
+    from bookloom.plans import tracker
+    from bookloom.plans.oracles import oracle_queries
+    from tests.compare import duckdb_rows
+    sql = oracle_queries()["track_statuses"]
+    prelude = sql[: sql.rindex("\nSELECT entity_type")]
+    events = duckdb_rows(medium, prelude + "\nSELECT book_id, count(*), count(*) FILTER (WHERE operation = 'add_book') "
+                                           "FROM ev GROUP BY book_id")
+    per_book = {b: (n, adds) for b, n, adds in events}
+    outcomes = expected[0]
+    want = {}
+    for book in set(outcomes) | set(per_book):
+        accepted = outcomes.get(book, "missing") is None
+        announced = per_book.get(book, (0, 0))[1] > 0
+        issue = None
+        if accepted and not announced:
+            issue = "not_announced"
+        elif announced and book not in outcomes:
+            issue = "no_upload"
+        elif announced and not accepted:
+            issue = "rejected_but_announced"
+        if issue:
+            want[book] = (issue, per_book.get(book, (0, 0))[0])
+    got = {r.book_id: (r.issue, r.n_events) for r in tracker.reconcile_uploads_events(spark, medium).collect()}
+    assert got == want
