@@ -221,3 +221,30 @@ def reconcile_uploads_events(spark: SparkSession, root: str) -> DataFrame:
     return (joined.withColumn("issue", issue).filter(F.col("issue").isNotNull())
             .select("book_id", "issue",
                     F.coalesce(F.col("n_events"), F.lit(0)).cast("long").alias("n_events")))
+
+
+def chapter_speech_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Narration progress inside each chapter: chunks registered, spoken and pending.
+
+    One row per chapter with a valid ``add_chunk``: ``n_registered`` distinct chunk
+    indices ever added, ``n_spoken`` distinct indices with a ``remove_chunk``,
+    ``n_pending`` indices still in the pending set, ``percent_done`` the share of
+    registered indices no longer pending; ``book_id`` from the last ``add_chunk``.
+    """
+    ev = tracker_state(spark, root).distinct
+    op = F.col("operation")
+    chunk_ops = ev.filter(op.isin("add_chunk", "remove_chunk"))
+    per_index = (chunk_ops.groupBy("chapter_id", "chunk_index")
+                 .agg(F.max_by(op, F.col("message_id")).alias("last_op"),
+                      F.count_if(op == "add_chunk").alias("adds"),
+                      F.count_if(op == "remove_chunk").alias("removes")))
+    per_chapter = per_index.groupBy("chapter_id").agg(
+        F.count_if(F.col("adds") > 0).alias("n_registered"),
+        F.count_if(F.col("removes") > 0).alias("n_spoken"),
+        F.count_if(F.col("last_op") == "add_chunk").alias("n_pending"))
+    books = (chunk_ops.filter(op == "add_chunk").groupBy("chapter_id")
+             .agg(F.max_by("book_id", "message_id").alias("book_id")))
+    return (per_chapter.filter(F.col("n_registered") > 0).join(books, "chapter_id")
+            .select("chapter_id", "book_id", "n_registered", "n_spoken", "n_pending",
+                    (F.lit(100.0) * (F.col("n_registered") - F.col("n_pending")).cast("double")
+                     / F.col("n_registered").cast("double")).alias("percent_done")))
