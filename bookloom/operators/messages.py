@@ -146,8 +146,9 @@ def ingest_queue_messages(raw: DataFrame) -> DataFrame:
 
 def valid_tracker_events(raw: DataFrame) -> DataFrame:
     """Valid tracker rows, one per delivered row (redeliveries included)."""
-    return (ingest_queue_messages(raw)
-            .filter((F.col("queue") == "tracker") & F.col("reject_reason").isNull())
+    tracker_rows = raw.filter(F.col("queue") == "tracker")
+    return (ingest_queue_messages(tracker_rows)
+            .filter(F.col("reject_reason").isNull())
             .drop("reject_reason", "queue"))
 
 
