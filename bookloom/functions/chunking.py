@@ -4,7 +4,7 @@ Both packers are column expressions (``split``, ``transform``, ``flatten``,
 ``aggregate``): a chapter is chunked inside the task that holds it, with no
 Python worker and no shuffle.
 
-``narration_chunks`` reproduces the narration service's packing exactly:
+``narration_chunks`` implements the narration packing rule exactly:
 
 1. split on a blank line into paragraphs, each paragraph on the literal ``". "``
    into pieces (empty pieces kept), and append ``". "`` to every piece;

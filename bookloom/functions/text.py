@@ -64,7 +64,7 @@ def clean_text(paragraphs: Column) -> Column:
 
     Paragraphs are joined by a blank line, every hyphen before a line end is deleted
     together with that line end, character references are decoded (a second time,
-    as narration did), and no-break spaces become spaces.
+    as the narration rule asks), and no-break spaces become spaces.
     """
     ship_package()
     joined = F.array_join(paragraphs, "\n\n")

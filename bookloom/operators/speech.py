@@ -24,7 +24,7 @@ from bookloom.runtime import ship_package
 
 @dataclass(frozen=True)
 class Voice:
-    """Voice settings handed to the backend; the defaults are those narration used."""
+    """Voice settings handed to the backend: US English, a female voice, MP3 by default."""
 
     language: str = "en-US"
     gender: str = "FEMALE"

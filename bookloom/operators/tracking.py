@@ -97,7 +97,7 @@ def book_completions(ev: DataFrame) -> DataFrame:
     delivered copy that completes the book, as a ``times`` weight (see
     :func:`expand_times`). ``unfinished`` counts the book's member chapters whose
     status is not ``completed`` just after the event; chapter ids are taken to
-    belong to one book, as the tracker's per-book view assumes.
+    belong to one book, as the per-book progress view assumes.
     """
     op = F.col("operation")
     if "d_chapter_size" not in ev.columns:

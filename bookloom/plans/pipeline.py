@@ -103,7 +103,7 @@ def export_files(plan: DataFrame, audio_objects: DataFrame, out_root: str) -> Da
 
 def narrate_library(uploads: DataFrame, backend: speech.SpeechBackend, store_root: str,
                     tables_root: str, max_bytes: int = DEFAULT_MAX_BYTES) -> AudiobookRun:
-    """Run the whole pipeline and write every stage where the services keep it.
+    """Run the whole pipeline and write every stage to its place in the store layout.
 
     * accepted EPUBs to ``{store}/{book}/books/{book}.epub``, rejected uploads with
       their reason to the ``quarantine_uploads`` table;

@@ -1,4 +1,4 @@
-"""Stage jobs over the object store, one per step of the narration service chain.
+"""Stage jobs over the object store, one per step of the narration chain.
 
 Each job reads what the previous step stored, writes its own objects to the store
 layout, puts rejected input in a quarantine table, and appends the messages it
