@@ -74,20 +74,22 @@ def _any_missing(names) -> Column:
     return cond
 
 
-def parse_messages(raw: DataFrame) -> DataFrame:
+def parse_messages(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed fields and reject reason for each message, plus ``body_book_id``.
 
     ``body_book_id`` is the body's ``book_uuid`` whenever the body is an object
     holding it as a string, even when the row is rejected, so errors can still be
-    filed under their book.
+    filed under their book. ``keep`` names raw columns (such as ``body``) to carry
+    through unchanged.
     """
+    keep = list(keep or [])
     # Parse once; every later check reads the parsed value or the per-field types.
-    parsed = raw.select("message_id", "queue", "published_at",
+    parsed = raw.select("message_id", "queue", "published_at", *keep,
                         F.try_parse_json(F.col("body")).alias("_v"))
     v = F.col("_v")
     fields = [*STRING_FIELDS, "chunk_index"]
     typed = parsed.select(
-        "message_id", "queue", "published_at",
+        "message_id", "queue", "published_at", *keep,
         F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False)).alias("_obj"),
         *[F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f"_t_{f}") for f in fields],
         *[F.try_variant_get(v, f"$.{f}", "string").alias(f"_s_{f}") for f in STRING_FIELDS],
@@ -104,7 +106,7 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     checked = typed.select("*", well_typed.alias("_ok"), body_book.alias("body_book_id"))
     ok = F.col("_ok")
     staged = checked.select(
-        "message_id", "queue", "published_at", "_ok", "body_book_id",
+        "message_id", "queue", "published_at", *keep, "_ok", "body_book_id",
         *[F.when(ok, F.col(f"_s_{f}")).alias(name) for f, name in STRING_FIELDS.items()],
         F.when(ok, F.col("_i_chunk_index")).alias("chunk_index"))
 

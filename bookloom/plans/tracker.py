@@ -248,3 +248,20 @@ def chapter_speech_progress(spark: SparkSession, root: str) -> DataFrame:
             .select("chapter_id", "book_id", "n_registered", "n_spoken", "n_pending",
                     (F.lit(100.0) * (F.col("n_registered") - F.col("n_pending")).cast("double")
                      / F.col("n_registered").cast("double")).alias("percent_done")))
+
+
+def write_ingested(spark: SparkSession, root: str, out_root: str) -> None:
+    """Parse the message log once and write it as tables.
+
+    Valid rows go to ``{out_root}/events`` partitioned by queue and UTC day of
+    publication (later reads of one queue or period prune to its folders); rejected
+    rows, with their reason and original body, go to ``{out_root}/quarantine``.
+    """
+    staged = messages.parse_messages(_raw(spark, root), keep=["body"]).withColumn(
+        "day", F.to_date("published_at"))
+    (staged.filter(F.col("reject_reason").isNull())
+     .select(*messages.EVENT_COLUMNS, "day")
+     .write.mode("overwrite").partitionBy("queue", "day").parquet(f"{out_root}/events"))
+    (staged.filter(F.col("reject_reason").isNotNull())
+     .select("message_id", "queue", "published_at", "body", "reject_reason", "day")
+     .write.mode("overwrite").parquet(f"{out_root}/quarantine"))

@@ -125,3 +125,17 @@ def test_stream_equals_batch_across_restart(spark, medium):
     live = streams.final_progress(spark, work)
     batch = reports.book_progress(reports.TrackerState(messages.valid_tracker_events(raw)))
     assert sorted(live.collect()) == sorted(batch.select(*live.columns).collect())
+
+
+def test_ingested_tables_split_the_log(spark, medium):
+    from bookloom.plans import tracker
+    out = tempfile.mkdtemp(prefix="bookloom-ingest-")
+    tracker.write_ingested(spark, medium, out)
+    events = spark.read.parquet(f"{out}/events")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    raw = spark.read.schema(schemas.QUEUE_MESSAGES).parquet(os.path.join(medium, "queue_messages.parquet"))
+    assert events.count() + quarantine.count() == raw.count()
+    assert quarantine.filter(F.col("reject_reason").isNull() | F.col("body").isNull()).count() == 0
+    assert set(r.queue for r in events.select("queue").distinct().collect()) == {"tracker", "split", "chunk", "speech"}
+    one_day = events.filter((F.col("queue") == "tracker") & (F.col("day") == "2026-03-10"))
+    assert "PartitionFilters: [isnotnull(queue" in one_day._jdf.queryExecution().executedPlan().toString()
