@@ -265,3 +265,12 @@ def write_ingested(spark: SparkSession, root: str, out_root: str) -> None:
     (staged.filter(F.col("reject_reason").isNotNull())
      .select("message_id", "queue", "published_at", "body", "reject_reason", "day")
      .write.mode("overwrite").parquet(f"{out_root}/quarantine"))
+
+
+def tracker_state_from_events(spark: SparkSession, events_path: str) -> reports.TrackerState:
+    """Tracker state from an events table written by :func:`write_ingested`; only the
+    tracker partitions are read."""
+    events = (spark.read.parquet(events_path).filter(F.col("queue") == "tracker")
+              .select("message_id", "published_at", "operation", "book_id", "chapter_id",
+                      "chapter_title", "chunk_index", "status"))
+    return reports.TrackerState(events)

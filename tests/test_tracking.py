@@ -139,3 +139,11 @@ def test_ingested_tables_split_the_log(spark, medium):
     assert set(r.queue for r in events.select("queue").distinct().collect()) == {"tracker", "split", "chunk", "speech"}
     one_day = events.filter((F.col("queue") == "tracker") & (F.col("day") == "2026-03-10"))
     assert "PartitionFilters: [isnotnull(queue" in one_day._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reports_from_the_events_table_equal_reports_from_the_log(spark, medium):
+    from bookloom.plans import tracker
+    out = tempfile.mkdtemp(prefix="bookloom-ingest2-")
+    tracker.write_ingested(spark, medium, out)
+    state = tracker.tracker_state_from_events(spark, f"{out}/events")
+    assert sorted(reports.book_progress(state).collect()) == sorted(tracker.book_progress(spark, medium).collect())
