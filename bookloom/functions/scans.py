@@ -16,9 +16,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Message ids hold the delivery time in ms from bit 22 up; shifting by 44 more
-# bits gives buckets of 2**22 ms (about 70 minutes) of delivery time.
-MESSAGE_BUCKET_BITS = 44
+# Message ids hold the delivery time in ms from bit 22 up; shifting by 40 more
+# bits gives buckets of 2**18 ms (about 4.4 minutes) of delivery time. A book
+# delivered in a burst then still splits into many buckets (at 10,000 messages a
+# second for one book, a bucket holds about 2.6 million rows), while a year of log
+# gives each key at most about 120,000 buckets for the per-key offset pass.
+MESSAGE_BUCKET_BITS = 40
 
 
 def message_bucket(order_col: str = "message_id", bits: int = MESSAGE_BUCKET_BITS) -> Column:
