@@ -90,6 +90,8 @@ def book_turnaround(spark: SparkSession, root: str) -> DataFrame:
 
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+# Width of the publish-time buckets the per-book scans are split into.
+SESSION_BUCKET_MICROS = 60 * 1_000_000
 
 
 def book_activity_sessions(spark: SparkSession, root: str,
@@ -97,17 +99,18 @@ def book_activity_sessions(spark: SparkSession, root: str,
     """Per book, runs of tracker activity separated by quiet gaps longer than 30 minutes.
 
     The previous event of each book (in publish time) and the running session
-    number are both computed in hour buckets, so a very busy book is spread over
-    many tasks instead of one sorted partition.
+    number are both computed in one-minute buckets, so a very busy book, even one
+    whose events arrive in a burst, is spread over many tasks instead of one sorted
+    partition.
     """
     ev = (tracker_state(spark, root).distinct
           .select("book_id", "message_id", "chapter_id", F.unix_micros("published_at").alias("t")))
-    hour = F.floor(F.col("t") / F.lit(3_600_000_000))
-    with_prev = previous_in_order(ev, ["book_id"], ["t", "message_id"], "t", "t_prev", hour)
+    minute = F.floor(F.col("t") / F.lit(SESSION_BUCKET_MICROS))
+    with_prev = previous_in_order(ev, ["book_id"], ["t", "message_id"], "t", "t_prev", minute)
     flagged = with_prev.withColumn(
         "starts", (F.col("t_prev").isNull() | (F.col("t") - F.col("t_prev") > gap_micros)).cast("int"))
     numbered = running_sums(flagged, ["book_id"], "t", {"session": F.col("starts")},
-                            bucket=hour, tie_breaker="message_id")
+                            bucket=minute, tie_breaker="message_id")
     return (numbered.groupBy("book_id", "session")
             .agg(F.timestamp_micros(F.min("t")).alias("session_start"),
                  F.timestamp_micros(F.max("t")).alias("session_end"),
