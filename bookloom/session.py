@@ -16,6 +16,12 @@ DEFAULTS = {
     # Archives and chapters are large values: keep Arrow batches to the Python
     # workers small so a batch of books never holds more than a few hundred MB.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    # Stream state (per-message dedupe, per-book and per-chapter trackers, sessions)
+    # grows with the log: keep it in RocksDB on executor disk rather than the JVM
+    # heap, and checkpoint only each batch's changes to the shared folder.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
