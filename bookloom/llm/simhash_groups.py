@@ -24,7 +24,7 @@ MAX_BITS = 2
 BLOCK = 1 << 16
 
 
-def fingerprint(text: bytes | None, shingle: int) -> int:
+def fingerprint(text: bytes | None, shingle: int = 3) -> int:
     """SimHash of a UTF-8 text as a signed 64-bit number; zero without words.
 
     A-Z are lower-cased, words end at ASCII white space, and every shingle counts as often
