@@ -82,7 +82,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         F.posexplode(F.transform(cut, lambda c: F.xxhash64(c))).alias("at", "hash"))
     earlier = F.min("at").over(Window.partitionBy(doc, digest, "hash"))
     removed = (
-        places.join(repeated, "hash").withColumn("earliest", earlier)
+        # Dealt anew by document, so that Spark may split the join where one passage is very common.
+        places.join(repeated, "hash").repartition(doc, digest).withColumn("earliest", earlier)
         .where((F.col("first_doc") != F.col(doc)) | (F.col("at") > F.col("earliest")))
         .groupBy(doc, digest).agg(F.sort_array(F.collect_set(F.struct("at", "passage"))).alias(drops)))
 
