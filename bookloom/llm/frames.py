@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
+from typing import Any
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookloom.runtime import ship_package
+
 #: ASCII white space, the only characters that end a word.
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -35,3 +40,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def words_of(text: Column) -> Column:
     """The words of a text: runs of anything but ASCII white space. Null has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
+
+
+class _ByValue:
+    """Pickles as the value it holds, with the code of its class."""
+
+    def __init__(self, value: Any):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of this package: every worker process loads it once and keeps it,
+    so what the object remembers in one task serves the next."""
+    ship_package()
+    return spark.sparkContext.broadcast(_ByValue(value))

@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookloom.llm.frames import share
 from bookloom.llm.tokens import TextEncoder, read_tokenizer
-from bookloom.runtime import ship_package
 from bookloom.session import materialize
 
 BUCKETS = 12
@@ -29,13 +29,11 @@ BLOCK = 20_000
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row; null and empty texts have none."""
-    ship_package()
-    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    shared = share(docs.sparkSession, TextEncoder(read_tokenizer(tokenizer_path)))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = TextEncoder(shared.value)
         for frame in frames:
-            sizes = [len(encoder.encode(text)) // 4 for text in frame["text"]]
+            sizes = [len(shared.value.encode(text)) // 4 for text in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "n_tokens": sizes})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(count, "doc_id long, n_tokens long")

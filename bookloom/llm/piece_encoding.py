@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from bookloom.runtime import ship_package
+from bookloom.llm.frames import share
 
 BLANK = "▁"
-#: Words remembered by one task, about 200 MB at most.
-REMEMBERED = 1_000_000
+#: Words remembered by one worker process, about 150 MB at most.
+REMEMBERED = 400_000
 #: No piece holds a blank behind another character, so every path has a boundary there.
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
@@ -30,6 +30,7 @@ class PieceEncoder:
     """Encodes and decodes with the vocabulary of a merge-based (BPE) model file."""
 
     def __init__(self, model: bytes):
+        self.source = model
         self.model = SentencePieceProcessor(model_proto=model)
         size = range(self.model.get_piece_size())
         special = [self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) for i in size]
@@ -39,9 +40,12 @@ class PieceEncoder:
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.raw = {i: bytes([b]) for b, i in enumerate(self.bytes)}
         self.longest = max(map(len, self.ids))
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[tuple[str, str], bool] = {}  # at most the pairs of pieces that occur
         self.known: dict[str, list[int]] = {}
 
+    def __reduce__(self) -> tuple:
+        return PieceEncoder, (self.source,)
+
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces, best rank first, ends with the two pieces."""
         parts = [*left, *right]
@@ -57,15 +61,13 @@ class PieceEncoder:
 
         ``last[i]`` is the piece that ends the encoding of the text up to ``done + i``.
         """
-        done, last, apart = 0, [""], self.apart
+        done, last, apart, ranks, longest = 0, [""], self.apart, self.ranks, self.longest
         for end in range(1, len(text) + 1):
-            found = text[end - 1]  # a character of its own, also if the vocabulary lacks it
-            for start in range(max(done, end - self.longest), end):
+            found = text[end - 1]  # what is left if no longer piece fits, also outside the vocabulary
+            for start in range(max(done, end - longest), end - 1):
                 piece = text[start:end]
-                if piece in self.ranks or start == end - 1:
+                if piece in ranks:
                     before = last[start - done]
-                    if before is None:
-                        continue
                     fits = not before or apart.get((before, piece))
                     if fits is None:
                         fits = apart[before, piece] = self.stay_apart(before, piece)
@@ -73,7 +75,7 @@ class PieceEncoder:
                         found = piece
                         break
             last.append(found)
-            if len(last) > 4 * self.longest:
+            if len(last) > 4 * longest:
                 settled = self.settled(last)
                 yield from self.trace(last[:settled + 1])
                 done, last = done + settled, last[settled:]
@@ -122,12 +124,11 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     own normalisation loses something, such as the difference between a blank and U+2581.
     The driver reads the model file once; its size is that of the vocabulary.
     """
-    ship_package()
     with open(model_path, "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = share(docs.sparkSession, PieceEncoder(file.read()))
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(shared.value)
+        encoder = shared.value
         for frame in frames:
             ids = [encoder.encode(text) for text in frame["text"]]
             same = [encoder.decode(i) == (text or "") for i, text in zip(ids, frame["text"], strict=True)]

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookloom.llm.frames import free_names
+from bookloom.llm.frames import free_names, share
 from bookloom.runtime import ship_package
 from bookloom.session import materialize
 
@@ -162,8 +162,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
 
 def scored(docs: DataFrame, model: FactorisationMachine, name: str = "score") -> DataFrame:
     """``docs`` with the model's score of every whole text in column ``name``."""
-    ship_package()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

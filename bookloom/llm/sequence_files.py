@@ -20,6 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookloom.llm.frames import share
 from bookloom.llm.tokens import TextEncoder, read_tokenizer
 from bookloom.runtime import ship_package
 from bookloom.session import materialize, scratch_path
@@ -110,12 +111,10 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, folder: str, end_id: i
     same doc_id are ordered by text, and null ids come first. Files of failed attempts are
     never named by the index.
     """
-    ship_package()
-    tokenizer = read_tokenizer(tokenizer_path)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share(docs.sparkSession, TextEncoder(read_tokenizer(tokenizer_path)))
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, writer = TextEncoder(shared.value), None
+        encoder, writer = shared.value, None
         dtype = np.dtype("<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         end = np.array([end_id], dtype)
         path = f"{folder}/{uuid.uuid4().hex}.arrow"

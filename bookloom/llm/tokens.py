@@ -7,8 +7,8 @@ from array import array
 
 from tokenizers import Tokenizer
 
-#: Words remembered by one task, about 200 MB at most. Beyond that, new words are encoded each time.
-REMEMBERED = 1_000_000
+#: Words remembered by one worker process, about 100 MB at most. Beyond that, new words are encoded each time.
+REMEMBERED = 400_000
 #: A blank after other white space belongs to what comes before it, so words can't stand alone.
 BLANK_RUN = re.compile(r"\s ")
 
@@ -23,9 +23,13 @@ class TextEncoder:
 
     def __init__(self, tokenizer: str):
         """``tokenizer``: the JSON text of the tokenizer's file."""
+        self.source = tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
 
+    def __reduce__(self) -> tuple:
+        return TextEncoder, (self.source,)
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
