@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 
 from tokenizers import Tokenizer
 
-#: Words remembered by one worker process, about 100 MB at most. Beyond that, new words are encoded each time.
-REMEMBERED = 400_000
+#: Words remembered by one worker process, about 250 MB at most. Beyond that, new words are encoded each time.
+REMEMBERED = 1_000_000
 #: A blank after other white space belongs to what comes before it, so words can't stand alone.
 BLANK_RUN = re.compile(r"\s ")
 
@@ -23,6 +24,8 @@ class TextEncoder:
 
     def __init__(self, tokenizer: str):
         """``tokenizer``: the JSON text of the tokenizer's file."""
+        # Every core has its own worker; threads of the library would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.source = tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
