@@ -10,8 +10,10 @@ all positions in the window run through one boundary, everything before it is fi
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,8 @@ from sentencepiece import SentencePieceProcessor
 from bookloom.llm.frames import share
 
 BLANK = "▁"
-#: Words remembered by one worker process, about 150 MB at most.
-REMEMBERED = 400_000
+#: Words remembered by one worker process, about 250 MB at most.
+REMEMBERED = 1_000_000
 #: No piece holds a blank behind another character, so every path has a boundary there.
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
@@ -38,23 +40,34 @@ class PieceEncoder:
         self.ids = {self.pieces[i]: i for i in size if not special[i]}
         self.ranks = {self.pieces[i]: -self.model.get_score(i) for i in size if not special[i]}
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.raw = {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.texts = [p.encode() for p in self.pieces]
+        for value, i in enumerate(self.bytes):
+            self.texts[i] = bytes([value])
+        self.joined = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.longest = max(map(len, self.ids))
         self.apart: dict[tuple[str, str], bool] = {}  # at most the pairs of pieces that occur
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def __reduce__(self) -> tuple:
         return PieceEncoder, (self.source,)
 
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both pieces, best rank first, ends with the two pieces."""
-        parts = [*left, *right]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, float("inf")), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == float("inf"):
-                break
+        if left + right in self.ranks:
+            return False
+        if left[-1] + right[0] not in self.joined:
+            return True
+        parts, ranks = [*left, *right], self.ranks
+        while len(parts) > 2:
+            best, at = float("inf"), -1
+            for i in range(len(parts) - 1):
+                rank = ranks.get(parts[i] + parts[i + 1], best)
+                if rank < best:
+                    best, at = rank, i
+            if at < 0:
+                return False
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right]
+        return parts[0] == left
 
     def split(self, text: str) -> Iterator[str]:
         """The pieces of a text, each as soon as it is certain.
@@ -99,21 +112,32 @@ class PieceEncoder:
             at -= len(last[at])
         return pieces[::-1]
 
-    def encode(self, text: str | None) -> list[int]:
-        """Ids of the whole text; characters outside the vocabulary become bytes. Null and empty texts have none."""
-        ids: list[int] = []
-        for word in WORD.findall(self.model.normalize(text)) if text else ():
-            found = self.known.get(word)
-            if found is None:
-                found = [i for p in self.split(word) for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]
+    def _ids(self, word: str) -> bytes:
+        """Ids of one word, run by run: two characters that no piece has side by side always part."""
+        joined, start, runs = self.joined, 0, []
+        for i in range(1, len(word)):
+            if word[i - 1:i + 1] not in joined:
+                runs.append(word[start:i])
+                start = i
+        runs.append(word[start:])
+        found = []
+        for run in runs:
+            ids = self.known.get(run)
+            if ids is None:
+                ids = array("i", [i for p in self.split(run) for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]).tobytes()
                 if len(self.known) < REMEMBERED:
-                    self.known[word] = found
-            ids += found
-        return ids
+                    self.known[run] = ids
+            found.append(ids)
+        return b"".join(found)
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Ids of the whole text; characters outside the vocabulary become bytes. Null and empty texts have none."""
+        known, words = self.known, WORD.findall(self.model.normalize(text)) if text else []
+        return np.frombuffer(b"".join([known.get(word) or self._ids(word) for word in words]), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of the ids, without the blank that encoding puts in front."""
-        text = b"".join([self.raw.get(i) or self.pieces[i].encode() for i in ids]).decode("utf-8", "replace").replace(BLANK, " ")
+        text = b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace").replace(BLANK, " ")
         return text[1:] if text.startswith(" ") else text
 
 

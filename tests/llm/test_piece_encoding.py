@@ -25,7 +25,7 @@ def test_ids_equal_the_librarys(encoder):
     @given(st.lists(st.sampled_from([*"abeinrst .,\n\t1é漢!", "the", "ing", " an", "   "]), max_size=60).map("".join))
     def same(text):
         ids = encoder.encode(text)
-        assert ids == encoder.model.encode(text)
+        assert ids.tolist() == encoder.model.encode(text)
         assert encoder.decode(ids) == text
 
     same()
@@ -34,7 +34,7 @@ def test_ids_equal_the_librarys(encoder):
 def test_a_long_word_is_settled_piece_by_piece(encoder):
     text = "thering" * 3000
     pieces = encoder.split(text)
-    assert len(next(pieces)) > 0 and encoder.encode(text) == encoder.model.encode(text)
+    assert len(next(pieces)) > 0 and encoder.encode(text).tolist() == encoder.model.encode(text)
 
 
 def test_rows(spark, documents):
