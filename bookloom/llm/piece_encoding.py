@@ -22,8 +22,10 @@ from sentencepiece import SentencePieceProcessor
 from bookloom.llm.frames import share
 
 BLANK = "▁"
-#: Words remembered by one worker process, about 250 MB at most.
-REMEMBERED = 1_000_000
+#: Words remembered by one worker process, about 100 MB at most.
+REMEMBERED = 400_000
+#: Documents whose ids a task holds at a time.
+ROWS = 1000
 #: No piece holds a blank behind another character, so every path has a boundary there.
 WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
@@ -153,7 +155,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = shared.value
-        for frame in frames:
+        for frame in (batch[i:i + ROWS] for batch in frames for i in range(0, len(batch), ROWS)):
             ids = [encoder.encode(text) for text in frame["text"]]
             same = [encoder.decode(i) == (text or "") for i, text in zip(ids, frame["text"], strict=True)]
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "n_pieces": list(map(len, ids)), "ids": ids, "restored": same})
