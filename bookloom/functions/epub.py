@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import html.entities
 import io
+import lzma
 import posixpath
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -23,10 +25,12 @@ from urllib.parse import unquote
 EPUB_MIMETYPE = b"application/epub+zip"
 XHTML_MEDIA_TYPE = "application/xhtml+xml"
 CONTAINER_PATH = "META-INF/container.xml"
-# Archives whose entries together expand beyond this are refused (zip bombs).
-MAX_UNCOMPRESSED_BYTES = 512 * 1024 * 1024
 
-_RAW_TEXT = re.compile(rb"(<(script|style)\b[^>]*>)(.*?)(</\2\s*>)", re.S | re.I)
+# A self-closed element (``<script src="a.js"/>``) holds no raw text.
+_RAW_TEXT = re.compile(rb"(<(script|style)\b(?:[^>]*[^>/])?>)(.*?)(</\2\s*>)", re.S | re.I)
+# What a damaged or encrypted entry, or an unknown encoding, can raise.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, KeyError, ValueError, LookupError, OSError, EOFError,
+               RuntimeError, NotImplementedError)
 _NAMED_REF = re.compile(rb"&([A-Za-z][A-Za-z0-9]*);")
 _XML_NAMED = {b"amp", b"lt", b"gt", b"quot", b"apos"}
 
@@ -69,26 +73,30 @@ def _numeric_ref(match: re.Match) -> bytes:
 def parse_xhtml(data: bytes) -> ET.Element:
     """Parse XHTML bytes; raises ``ET.ParseError`` when not well-formed."""
     data = _RAW_TEXT.sub(lambda m: m.group(1) + m.group(4), data)
-    data = _NAMED_REF.sub(_numeric_ref, data)
-    return ET.fromstring(data)
+    return parse_xml(_NAMED_REF.sub(_numeric_ref, data))
+
+
+def parse_xml(data: bytes) -> ET.Element:
+    """Parse XML bytes; an encoding that is unknown or not supported counts as not well-formed."""
+    try:
+        return ET.fromstring(data)
+    except (LookupError, ValueError) as exc:
+        raise ET.ParseError(str(exc)) from None
 
 
 def open_archive(content: bytes) -> zipfile.ZipFile:
     if not content:
         raise ArchiveError("not a readable ZIP archive: empty file")
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-    except (zipfile.BadZipFile, ValueError, OSError) as exc:
+        return zipfile.ZipFile(io.BytesIO(content))
+    except _UNREADABLE as exc:
         raise ArchiveError(f"not a readable ZIP archive: {exc}") from None
-    if sum(info.file_size for info in archive.infolist()) > MAX_UNCOMPRESSED_BYTES:
-        raise ArchiveError("archive expands beyond the size limit")
-    return archive
 
 
 def read_entry(archive: zipfile.ZipFile, name: str) -> bytes:
     try:
         return archive.read(name)
-    except (zipfile.BadZipFile, KeyError, ValueError, OSError, EOFError, NotImplementedError) as exc:
+    except _UNREADABLE as exc:
         raise ArchiveError(f"cannot read {name}: {exc}") from None
 
 
@@ -109,7 +117,7 @@ def open_package(content: bytes) -> Package:
     if CONTAINER_PATH not in names:
         raise ArchiveError("META-INF/container.xml is missing")
     try:
-        container = ET.fromstring(read_entry(archive, CONTAINER_PATH))
+        container = parse_xml(read_entry(archive, CONTAINER_PATH))
     except ET.ParseError as exc:
         raise ArchiveError(f"META-INF/container.xml is not well-formed: {exc}") from None
     rootfile = next((el for el in container.iter() if _local(el.tag) == "rootfile"
@@ -120,7 +128,7 @@ def open_package(content: bytes) -> Package:
     if package_path not in names:
         raise ArchiveError(f"package file {package_path} is missing")
     try:
-        opf = ET.fromstring(read_entry(archive, package_path))
+        opf = parse_xml(read_entry(archive, package_path))
     except ET.ParseError as exc:
         raise ArchiveError(f"package file {package_path} is not well-formed: {exc}") from None
     base_dir = posixpath.dirname(package_path)
@@ -157,20 +165,23 @@ def audit(content: bytes | None) -> list[str]:
     except ArchiveError as exc:
         messages.append(str(exc))
         return messages
-    ids = {item.item_id for item in package.items}
+    missing, unreadable, malformed = [], [], []
     for item in package.items:
         if item.path not in names:
-            messages.append(f"manifest item {item.href} is missing from the archive")
+            missing.append(item.href)
         elif item.media_type == XHTML_MEDIA_TYPE:
             try:
                 parse_xhtml(read_entry(archive, item.path))
             except ArchiveError as exc:
-                messages.append(str(exc))
+                unreadable.append(str(exc))
             except ET.ParseError as exc:
-                messages.append(f"document {item.href} is not well-formed: {exc}")
-    for idref in package.spine:
-        if idref not in ids:
-            messages.append(f"spine item {idref} is not in the manifest")
+                malformed.append(f"{item.href} ({exc})")
+    ids = {item.item_id for item in package.items}
+    unknown = [idref for idref in package.spine if idref not in ids]
+    for rule, found in (("manifest items missing from the archive", missing), ("documents that cannot be read", unreadable),
+                        ("documents not well-formed", malformed), ("spine items not in the manifest", unknown)):
+        if found:
+            messages.append(f"{rule}: {', '.join(found)}")
     return messages
 
 

@@ -96,6 +96,11 @@ class _ParagraphParser(HTMLParser):
             if piece:
                 self.current.append(piece)
 
+    def unknown_decl(self, data):
+        """The text of a CDATA section, which is taken as it stands."""
+        if data.startswith("CDATA["):
+            self.handle_data(data.removeprefix("CDATA["))
+
     def close(self):
         super().close()
         self._close_paragraph()

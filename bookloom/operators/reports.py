@@ -2,34 +2,44 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookloom.functions.text import export_base_name
 from bookloom.operators import tracking
-from bookloom.session import materialize as materialize_table
+from bookloom.session import materialize
 
 
 class TrackerState:
-    """The tracker's state after a log of valid events, computed once and shared.
+    """The tracker's state after a log of valid events; each part is worked out when first asked for.
 
-    ``events`` are valid tracker rows (one per delivery). The collapsed events, with
-    their per-member set changes, are written once to the shared checkpoint folder
-    (``materialize``): every report branches from them several times, and without
-    it each branch would parse the message log and shuffle the events again. Every derived table is a lazy DataFrame;
-    nothing is collected.
+    ``events`` are valid tracker rows (one per delivery). ``rows`` are the same rows, each
+    counting once: enough for whatever sums up or looks for the last write, without a
+    shuffle or a stored table. ``distinct`` holds every event once with its number of
+    copies, written once to the shared checkpoint folder, for reports that need several
+    branches of it.
     """
 
-    def __init__(self, events: DataFrame, materialize: bool = True):
-        self.events = events
-        distinct = tracking.add_member_deltas(tracking.collapse_copies(events))
-        if materialize:
-            distinct = materialize_table(distinct, "tracker-events")
-        self.distinct = distinct
-        self.completions = tracking.book_completions(self.distinct)
-        self.statuses = tracking.latest_status(
-            tracking.status_writes(self.distinct, self.completions))
-        self.members = tracking.chapter_members(self.distinct)
+    def __init__(self, events: DataFrame):
+        self.rows = events.withColumn("copies", F.lit(1))
+
+    @cached_property
+    def distinct(self) -> DataFrame:
+        return materialize(tracking.collapse_copies(self.rows), "tracker-events")
+
+    @cached_property
+    def completions(self) -> DataFrame:
+        return tracking.book_completions(self.distinct)
+
+    @cached_property
+    def statuses(self) -> DataFrame:
+        return tracking.latest_status(tracking.status_writes(self.distinct, self.completions))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        return tracking.chapter_members(self.distinct)
 
     def status_table(self) -> DataFrame:
         return self.statuses.select("entity_type", "entity_id", "status", "last_message_id")

@@ -100,9 +100,7 @@ def book_completions(ev: DataFrame) -> DataFrame:
     belong to one book, as the per-book progress view assumes.
     """
     op = F.col("operation")
-    if "d_chapter_size" not in ev.columns:
-        ev = add_member_deltas(ev)
-    ev2 = ev.filter(op.isin("add_chapter", "remove_chapter", "update_chapter_status"))
+    ev2 = add_member_deltas(ev.filter(op.isin("add_chapter", "remove_chapter", "update_chapter_status")))
     is_done = (op == "update_chapter_status") & (F.col("status") == "completed")
     scanned = running_sums(
         ev2, ["book_id"], "message_id",
@@ -217,9 +215,7 @@ def stitch_triggers(ev: DataFrame) -> DataFrame:
     :func:`expand_times` turns it into rows.
     """
     op = F.col("operation")
-    if "d_chunk_size" not in ev.columns:
-        ev = add_member_deltas(ev)
-    chunk_ops = ev.filter(op.isin("add_chunk", "remove_chunk")).select(
+    chunk_ops = add_member_deltas(ev.filter(op.isin("add_chunk", "remove_chunk"))).select(
         "message_id", "book_id", "chapter_id", "copies", "published_at", "operation", "d_chunk_size")
     scanned = running_sums(chunk_ops, ["chapter_id"], "message_id", {"size": F.col("d_chunk_size")})
     return (scanned.filter((F.col("operation") == "remove_chunk") & (F.col("size") == 0))

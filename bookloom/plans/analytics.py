@@ -16,7 +16,7 @@ def _first(cond, value):
 
 def chunk_speech_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per chunk: queued, started and done times, waiting and speaking seconds."""
-    ev = tracker_state(spark, root).distinct
+    ev = tracker_state(spark, root).rows
     op = F.col("operation")
     is_add = op == "add_chunk"
     is_start = (op == "update_chunk_status") & (F.col("status") == "in_progress")
@@ -54,8 +54,7 @@ def active_books_daily(spark: SparkSession, root: str, relative_sd: float = 0.01
     The estimate is a HyperLogLog++ sketch per task, merged, so no day's book ids are
     ever gathered in one place.
     """
-    state = tracker_state(spark, root)
-    ev = state.distinct
+    ev = tracker_state(spark, root).rows
     return (ev.groupBy(F.to_date("published_at").alias("day"))
             .agg(F.sum("copies").alias("n_events"),
                  F.approx_count_distinct("book_id", relative_sd).alias("approx_books")))
@@ -63,7 +62,7 @@ def active_books_daily(spark: SparkSession, root: str, relative_sd: float = 0.01
 
 def completed_chapters_daily(spark: SparkSession, root: str) -> DataFrame:
     """Chapters finished per day and the books they belong to."""
-    ev = tracker_state(spark, root).distinct
+    ev = tracker_state(spark, root).rows
     op = F.col("operation")
     finish = ((op == "update_chapter_status") & (F.col("status") == "completed")) | (op == "remove_chapter")
     firsts = (ev.filter(finish).groupBy("chapter_id")

@@ -54,26 +54,26 @@ def list_book_chapters(spark: SparkSession, root: str) -> DataFrame:
 def chapter_titles(spark: SparkSession, root: str) -> DataFrame:
     """Display title of every chapter the tracker knows."""
     state = tracker_state(spark, root)
-    return tracking.chapter_titles(state.distinct)
+    return tracking.chapter_titles(state.rows)
 
 
 def chapter_counters(spark: SparkSession, root: str) -> DataFrame:
     """Raw chapter counters per book beside distinct counts."""
     state = tracker_state(spark, root)
-    return tracking.chapter_counters(state.distinct)
+    return tracking.chapter_counters(state.rows)
 
 
 def pending_chunks(spark: SparkSession, root: str) -> DataFrame:
     """Chunks still pending in each chapter's set after the whole log."""
     state = tracker_state(spark, root)
-    return tracking.pending_chunks(state.distinct)
+    return tracking.pending_chunks(state.rows)
 
 
 def stitch_triggers(spark: SparkSession, root: str) -> DataFrame:
     """Events that empty a chapter's pending set and so send a stitch job."""
     state = tracker_state(spark, root)
     return tracking.expand_times(
-        tracking.stitch_triggers(state.distinct).select("message_id", "book_id", "chapter_id", "times"))
+        tracking.stitch_triggers(tracking.collapse_copies(state.rows)).select("message_id", "book_id", "chapter_id", "times"))
 
 
 def book_completions(spark: SparkSession, root: str) -> DataFrame:
@@ -188,7 +188,7 @@ def speech_backlog(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.min("message_id").alias("first_id"), F.max("message_id").alias("last_id"),
                  F.min("published_at").alias("first_at")))
     state = tracker_state(spark, root)
-    removed = (state.distinct.filter(F.col("operation") == "remove_chunk")
+    removed = (state.rows.filter(F.col("operation") == "remove_chunk")
                .groupBy("book_id", "chapter_id", "chunk_index")
                .agg(F.max("message_id").alias("last_remove")))
     # A job (its repeats collapsed) is finished when a removal of the same chunk
@@ -208,7 +208,7 @@ def reconcile_uploads_events(spark: SparkSession, root: str) -> DataFrame:
     from bookloom.plans import content
     admitted = content.admission(spark, root).select("book_id", "accepted")
     state = tracker_state(spark, root)
-    per_book = state.distinct.groupBy("book_id").agg(
+    per_book = state.rows.groupBy("book_id").agg(
         F.sum("copies").alias("n_events"),
         F.count_if(F.col("operation") == "add_book").alias("n_add_book"))
     joined = admitted.join(per_book, "book_id", "full_outer")
@@ -231,7 +231,7 @@ def chapter_speech_progress(spark: SparkSession, root: str) -> DataFrame:
     ``n_pending`` indices still in the pending set, ``percent_done`` the share of
     registered indices no longer pending; ``book_id`` from the last ``add_chunk``.
     """
-    ev = tracker_state(spark, root).distinct
+    ev = tracker_state(spark, root).rows
     op = F.col("operation")
     chunk_ops = ev.filter(op.isin("add_chunk", "remove_chunk"))
     per_index = (chunk_ops.groupBy("chapter_id", "chunk_index")

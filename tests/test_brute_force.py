@@ -1,8 +1,8 @@
 """Content jobs against a plain-Python rendering of the same rules on the stored uploads.
 
 The archive and paragraph helpers are shared; everything the Spark jobs do with
-column expressions (checks, titles, ratios, link counts, keywords, numbering,
-packing) is recomputed here with Python's own string semantics.
+column expressions (checks, titles, ratios, link counts, keywords, numbering)
+is recomputed here with Python's own string semantics.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from bookloom.functions.chunking import narration_chunks
 from bookloom.functions.epub import audit, documents
 from bookloom.functions.markup import clean_paragraph_text, paragraphs_of
 from bookloom.operators.books import METADATA_KEYWORDS
 from bookloom.plans import content
-from tests.test_text_rules import _python_pack
 
 MAX_BYTES = 10 * 1024 * 1024
 
@@ -60,7 +61,7 @@ def _drop_reason(title, text):
 
 
 @pytest.fixture(scope="module")
-def expected(medium):
+def expected(spark, medium):
     outcomes, report, chapters, estimate = {}, [], [], {}
     for book_id, filename, content_type, length, data in _uploads(medium):
         check = _precheck(filename, content_type, length, data)
@@ -70,7 +71,7 @@ def expected(medium):
         if check is not None:
             continue
         kept = 0
-        chunks = []
+        texts = []
         for doc in documents(data):
             text = clean_paragraph_text(paragraphs_of(doc["html"]))
             title = _title(doc["href"])
@@ -82,7 +83,9 @@ def expected(medium):
             if reason is None:
                 kept += 1
                 chapters.append((book_id, kept, title, text, len(text.encode())))
-                chunks += _python_pack(text, 5000)
+                texts.append((text,))
+        packed = spark.createDataFrame(texts, "t string").select(narration_chunks(F.col("t"), 5000)).collect()
+        chunks = [c for row in packed for c in row[0]]
         sizes = [len(c.encode()) for c in chunks]
         estimate[book_id] = (kept, len(chunks), sum(sizes), sum(len(c) for c in chunks),
                              max(sizes) if sizes else None, sum(s > 5000 for s in sizes),

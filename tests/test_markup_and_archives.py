@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bookloom.functions.epub import audit, documents
 from bookloom.functions.markup import ParagraphOptions, paragraphs_of
 from bookloom.operators import books, epub
+from bookloom.plans import content
 
 
 def test_paragraph_rules():
@@ -60,25 +61,24 @@ def make_epub(items, spine=None, mimetype=b"application/epub+zip", container=CON
     return out.getvalue()
 
 
-# A small book made up for the tests.
+# A small book made up for these tests.
 SAMPLE = [
-    ("c1", "chap_01.xhtml", "application/xhtml+xml",
-     _doc("<h1>Chapter 1</h1><p>This is the content of chapter 1.</p>")),
-    ("toc", "toc.xhtml", "application/xhtml+xml", _doc("<h1>Table of Contents</h1><p>Chapter 1</p>")),
-    ("css", "style.css", "text/css", b"p{}"),
-    ("c2", "text/chap_02.xhtml", "application/xhtml+xml",
-     _doc("<h1>Chapter 2</h1><p>This is the content of chapter 2.</p>")),
-    ("nav", "nav.xhtml", "application/xhtml+xml", _doc("<nav><ol><li>x</li></ol></nav>")),
+    ("lamp", "lamp.xhtml", "application/xhtml+xml", _doc("<h2>Lamp</h2><p>The lamp went out at nine.</p>")),
+    ("list", "contents.xhtml", "application/xhtml+xml", _doc("<ul><li>Lamp</li></ul><p>Lamp, Harbour</p>")),
+    ("look", "look.css", "text/css", b"p { margin: 0 }"),
+    ("harbour", "sea/harbour.xhtml", "application/xhtml+xml",
+     _doc('<script src="a.js"/><p>Two boats <![CDATA[& a raft]]> were gone.</p><script>1</script>')),
+    ("map", "index.xhtml", "application/xhtml+xml", _doc("<p>Harbour 2</p>")),
 ]
 
 
 def test_audit_rules():
     assert audit(make_epub(SAMPLE)) == []
-    assert audit(b"") and audit(b"Test text content")
+    assert audit(b"") and audit(b"no archive at all")
     assert any("mimetype" in m for m in audit(make_epub(SAMPLE, mimetype=b"application/zip")))
     assert any("container" in m for m in audit(make_epub(SAMPLE, container=None)))
-    assert any("missing" in m for m in audit(make_epub(SAMPLE, skip=("toc.xhtml",))))
-    assert any("spine" in m for m in audit(make_epub(SAMPLE, spine=["c1", "ghost"])))
+    assert any("missing" in m for m in audit(make_epub(SAMPLE, skip=("contents.xhtml",))))
+    assert any("spine" in m for m in audit(make_epub(SAMPLE, spine=["lamp", "ghost"])))
     broken = SAMPLE + [("bad", "bad.xhtml", "application/xhtml+xml", b"<html><body><p>x</body>")]
     assert any("well-formed" in m for m in audit(make_epub(broken)))
     entity = SAMPLE + [("e", "e.xhtml", "application/xhtml+xml", _doc("<p>&eacute;t&eacute;</p>"))]
@@ -88,10 +88,10 @@ def test_audit_rules():
 
 
 def test_documents_in_manifest_order_with_spine_positions():
-    rows = documents(make_epub(SAMPLE, spine=["c2", "c1"]))
+    rows = documents(make_epub(SAMPLE, spine=["harbour", "lamp"]))
     assert [(r["item_index"], r["spine_index"], r["href"]) for r in rows] == [
-        (1, 2, "OEBPS/chap_01.xhtml"), (2, None, "OEBPS/toc.xhtml"),
-        (3, 1, "OEBPS/text/chap_02.xhtml"), (4, None, "OEBPS/nav.xhtml")]
+        (1, 2, "OEBPS/lamp.xhtml"), (2, None, "OEBPS/contents.xhtml"),
+        (3, 1, "OEBPS/sea/harbour.xhtml"), (4, None, "OEBPS/index.xhtml")]
     bad = documents(b"not a zip")
     assert len(bad) == 1 and bad[0]["item_index"] is None and bad[0]["error"]
 
@@ -112,7 +112,7 @@ def test_admission_order_and_chapters(spark):
         ("noname", "", "application/epub+zip", good),
         ("plain", "book.epub", "text/plain", good),
         ("notype", "book.epub", None, good),
-        ("corrupt", "invalid.epub", "application/epub+zip", b"Test text content"),
+        ("corrupt", "invalid.epub", "application/epub+zip", b"no archive at all"),
         ("empty", "e.epub", "application/epub+zip", b""),
     ])
     got = {r.book_id: (r.accepted, r.reject_check, r.reject_reason)
@@ -127,8 +127,8 @@ def test_admission_order_and_chapters(spark):
 
     chapters = books.split_books(uploads).orderBy("chapter_index").collect()
     assert [(c.book_id, c.chapter_index, c.title, c.text) for c in chapters] == [
-        ("ok", 1, "chap_01", "This is the content of chapter 1."),
-        ("ok", 2, "chap_02", "This is the content of chapter 2.")]
+        ("ok", 1, "lamp", "The lamp went out at nine."),
+        ("ok", 2, "harbour", "Two boats& a raftwere gone.")]
     again = books.split_books(uploads).orderBy("chapter_index").collect()
     assert [c.chapter_id for c in again] == [c.chapter_id for c in chapters]
     assert len({c.chapter_id for c in chapters}) == 2
@@ -152,3 +152,37 @@ def test_explode_reports_unreadable_archives(spark):
     assert sorted(r.item_index for r in rows if r.book_id == "ok") == [1, 2, 3, 4]
     bad = [r for r in rows if r.book_id == "bad"]
     assert len(bad) == 1 and bad[0].item_index is None and bad[0].error
+
+
+def _damaged(name: str, **changes) -> bytes:
+    """The sample book with one entry's stored bytes or flags deliberately spoilt."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(make_epub(SAMPLE))) as old, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as new:
+        for entry in old.namelist():
+            new.writestr(entry, old.read(entry))
+        at = new.getinfo(f"OEBPS/{name}").header_offset + 30 + len(f"OEBPS/{name}")
+    data = bytearray(out.getvalue())
+    if changes.get("encrypted"):
+        place = data.rindex(f"OEBPS/{name}".encode()) - 46
+        data[place + 8] |= 1
+    else:
+        data[at:at + 12] = b"\xff" * 12
+    return bytes(data)
+
+
+def test_one_bad_archive_gives_one_bad_row(spark, tmp_path):
+    strange = [*SAMPLE, ("odd", "odd.xhtml", "application/xhtml+xml", b'<?xml version="1.0" encoding="klingon"?><html/>')]
+    two = [*SAMPLE, *((n, f"{n}.xhtml", "application/xhtml+xml", b"<html><p></html>") for n in ("b1", "b2"))]
+    content_type = "application/epub+zip"
+    rows = [("good", "a.epub", content_type, make_epub(SAMPLE)), ("damaged", "a.epub", content_type, _damaged("lamp.xhtml")),
+            ("locked", "a.epub", content_type, _damaged("lamp.xhtml", encrypted=True)),
+            ("strange", "a.epub", content_type, make_epub(strange)), ("two", "a.epub", content_type, make_epub(two))]
+    _uploads(spark, rows).write.parquet(f"{tmp_path}/book_uploads.parquet")
+    admitted = {r.book_id: r.reject_check for r in content.admit_uploads(spark, str(tmp_path)).collect()}
+    assert admitted == {"good": None, **dict.fromkeys(("damaged", "locked", "strange", "two"), "invalid_epub")}
+    faults = {r.book_id: r.messages for r in content.audit_book_structure(spark, str(tmp_path)).collect()}
+    assert {b: len(m) for b, m in faults.items()} == {"good": 0, "damaged": 1, "locked": 1, "strange": 1, "two": 1}
+    documents_of = content.explode_book_documents(spark, str(tmp_path)).collect()
+    assert sorted(r.book_id for r in documents_of if r.error) == ["damaged", "locked"]
+    texts = content.extract_paragraphs(spark, str(tmp_path)).collect()
+    assert {r.book_id for r in texts} == {"good"} and len(texts) == 4

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +13,9 @@ from bookloom.functions.chunking import narration_chunks, strict_chunks
 from bookloom.operators import books
 
 PACKING = [
-    ("This is a test. It has multiple sentences. And even multiple paragraphs.\n\n"
-     "Here's another paragraph. It's short.", 50,
-     ["This is a test. It has multiple sentences.", "And even multiple paragraphs..",
-      "Here's another paragraph. It's short.."]),
-    ("This is a test chapter.", 5000, ["This is a test chapter.."]),
+    ("Rain fell all night. The river rose. Nobody slept.\n\nBy noon it was over. We ate.", 40,
+     ["Rain fell all night. The river rose.", "Nobody slept.. \n\nBy noon it was over.", "We ate.."]),
+    ("One line, no more.", 5000, ["One line, no more.."]),
     ("", 5000, ["."]),
     ("abcdefghij", 5, ["", "abcdefghij."]),
     ("aaa. bbb", 10, ["aaa.", "bbb."]),
@@ -30,42 +29,40 @@ PACKING = [
 ]
 
 
-def _python_pack(text: str, max_bytes: int) -> list[str]:
-    """Straightforward sequential packing, the rule the column expression implements."""
-    text = text.replace("\r\n", "\n").replace("\r", "\n")
-    chunks, current = [], ""
-    for paragraph in text.split("\n\n"):
-        for piece in paragraph.split(". "):
-            piece += ". "
-            if len(current.encode()) + len(piece.encode()) < max_bytes:
-                current += piece
-            else:
-                chunks.append(current.strip())
-                current = piece
-        current += "\n\n"
-    chunks.append(current.strip())
-    return chunks
-
-
 @pytest.mark.parametrize("text,max_bytes,expected", PACKING)
 def test_narration_packing(spark, text, max_bytes, expected):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(narration_chunks(F.col("t"), max_bytes)).first()[0] == expected
 
 
-def test_packing_matches_sequential_rule_on_random_texts(spark):
+def test_every_cut_is_forced_by_the_budget(spark):
+    """Numbered words tell which sentences a chunk holds, and so what its size was at each cut."""
     rng = random.Random(7)
-    words = ["a", "bb", "ccc", "é", "жж", "夜", "x.", "y. z", "\n", "\n\n", " ", ". "]
-    rows = []
-    for i in range(200):
-        rows.append(("".join(rng.choice(words) for _ in range(rng.randint(0, 80))),
-                     rng.choice([3, 8, 20, 60])))
-    df = spark.createDataFrame(rows, "t string, m int")
-    for budget in (3, 8, 20, 60):
-        got = (df.filter(F.col("m") == budget)
-               .select("t", narration_chunks(F.col("t"), budget).alias("c")).collect())
-        for row in got:
-            assert row.c == _python_pack(row.t, budget), (row.t, budget)
+    for budget in (20, 60, 150):
+        number, texts, sizes = 0, [], []
+        for _ in range(60):
+            paragraphs, size = [], []
+            for _ in range(rng.randint(1, 5)):
+                sentences = []
+                for _ in range(rng.randint(1, 5)):
+                    sentences.append(f"№{number} " + "é" * rng.randint(0, 25))
+                    # A sentence takes its ". " along, and the last of a paragraph a blank line.
+                    size.append([number, len(sentences[-1].encode()) + 2, 0])
+                    number += 1
+                size[-1][2] = 2
+                paragraphs.append(". ".join(sentences))
+            texts.append("\n\n".join(paragraphs))
+            sizes.append(size)
+        frame = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+        for i, chunks in frame.select("i", narration_chunks(F.col("t"), budget)).collect():
+            held = [[int(n) for n in re.findall(r"№(\d+)", chunk)] for chunk in chunks]
+            own = {n: (size, blank) for n, size, blank in sizes[i]}
+            assert [n for part in held for n in part] == list(own)
+            assert all(held[1:]) and (held[0] or own[held[1][0]][0] >= budget)
+            for part, following in zip(held, [*held[1:], None], strict=True):
+                before = [sum(map(sum, (own[m] for m in part[:k]))) for k in range(len(part) + 1)]
+                assert all(before[k] + own[n][0] < budget for k, n in enumerate(part) if k)
+                assert following is None or before[-1] + own[following[0]][0] >= budget
 
 
 def test_strict_chunks_fit_and_lose_nothing(spark):
@@ -107,11 +104,9 @@ def test_titles_and_export_names(spark):
 
 
 FILTER_CASES = [
-    ("Table of Contents", "Chapter 1\nChapter 2", "title_keyword"),
-    ("Copyright", "All rights reserved", "title_keyword"),
-    ("About the Author", "John Doe is a writer", "title_keyword"),
-    ("Chapter 1", "This is the content of chapter 1.", "title_keyword"),
-    ("The Adventure Begins", "It was a dark and stormy night...", None),
+    ("GLOSSARY of ships", "Keel and mast", "title_keyword"),
+    ("my endnotes", "See above", "title_keyword"),
+    ("Harbour lights", "Nobody had seen the boat leave.", None),
     ("Discovery", "words", "title_keyword"),
     ("tale", "abcdefg...", None),
     ("tale", "a b c", "symbol_ratio"),
