@@ -62,7 +62,10 @@ def run_pipeline(uploads: DataFrame, backend: speech.SpeechBackend, work_dir: st
                      .select("book_id", "chapter_id", "chapter_index", F.col("n_chunks").cast("int"),
                              F.col("audio"), F.octet_length("audio").cast("long").alias("n_bytes")))
     accepted = admissions.filter("accepted").select("book_id")
-    events = lifecycle.emit_lifecycle_events(accepted, chapters, chunk_rows, chunk_audio)
+    # A book that can't be read, or has nothing to narrate, would otherwise stay in progress forever.
+    failures = accepted.join(chapters, "book_id", "left_anti").union(
+        admissions.filter("reject_check = 'invalid_epub'").select("book_id"))
+    events = lifecycle.emit_lifecycle_events(accepted, chapters, chunk_rows, chunk_audio, failures)
     return AudiobookRun(admissions, chapters, chunk_rows, chunk_audio, chapter_audio, events)
 
 

@@ -35,6 +35,7 @@ TABLES = {
     "book_uploads": BOOK_UPLOADS,
     "text_objects": STORED_OBJECTS,
     "audio_objects": STORED_OBJECTS,
+    "chapter_recordings": STORED_OBJECTS,
     "queue_messages": QUEUE_MESSAGES,
 }
 

@@ -35,6 +35,18 @@ def test_sample_book_end_to_end(spark):
     assert [a.n_chunks for a in audio] == [1, 1]
 
 
+def test_no_book_stays_in_progress(spark):
+    """Unreadable books and books without chapters are reported as failed."""
+    kind, notes = "application/epub+zip", SAMPLE[1:2]
+    uploads = _uploads(spark, [("fine", "a.epub", kind, make_epub(SAMPLE)), ("notes", "b.epub", kind, make_epub(notes)),
+                               ("broken", "c.epub", kind, b"no archive")])
+    run = run_pipeline(uploads, speech.DigestBackend(), tempfile.mkdtemp(prefix="bookloom-run-"))
+    replay = run.events.select(F.col("seq").alias("message_id"), "queue",
+                               F.lit(None).cast("timestamp").alias("published_at"), "body")
+    books = reports.TrackerState(messages.valid_tracker_events(replay)).book_statuses().collect()
+    assert {r.book_id: r.status for r in books} == {"fine": "completed", "notes": "failed", "broken": "failed"}
+
+
 def test_export_names(spark):
     listing = spark.createDataFrame(
         [("b", "c1", None), ("b", "c2", "Act 1: Café?"), ("b", "c3", "Act 1: Café!"), ("b", "c4", "Act 1_ Café_")],
