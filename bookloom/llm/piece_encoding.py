@@ -22,8 +22,8 @@ from sentencepiece import SentencePieceProcessor
 from bookloom.llm.frames import share
 
 BLANK = "▁"
-#: Words remembered by one worker process, about 100 MB at most.
-REMEMBERED = 400_000
+#: Words remembered by one worker process, about 250 MB at most.
+REMEMBERED = 1_000_000
 #: Documents whose ids a task holds at a time.
 ROWS = 1000
 #: No piece holds a blank behind another character, so every path has a boundary there.
@@ -130,7 +130,10 @@ class PieceEncoder:
                 if len(self.known) < REMEMBERED:
                     self.known[run] = ids
             found.append(ids)
-        return b"".join(found)
+        ids = b"".join(found)
+        if len(self.known) < REMEMBERED:
+            self.known[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of the whole text; characters outside the vocabulary become bytes. Null and empty texts have none."""
