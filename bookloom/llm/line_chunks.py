@@ -13,20 +13,31 @@ from pyspark.sql import functions as F
 from bookloom.llm.frames import free_names, let
 from bookloom.session import materialize
 
+#: A line with so many words fills several lines of a page: it is a passage by itself.
+LONG_LINE = 50
+
+
+def is_long(line: Column) -> Column:
+    return line.rlike(rf"\A[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{LONG_LINE - 1}}}[^\x20\x09-\x0D]")
+
+
 def line_chunks(text: Column) -> Column:
     """The text as an array of chunks, each some whole lines; joined by ``\\n`` they give it back.
 
     Every line has a rolling hash: that of the line and the one before it. A chunk ends after
     a line whose rolling hash is smaller than both of its neighbours', and at the end of the
-    text. So chunks have two lines at least, three on average, and a cut depends on four
-    lines only. A null text has no chunks.
+    text. So a cut depends on four lines only, and chunks have three lines on average. A long
+    line is a chunk by itself, whatever stands around it. A null text has no chunks.
     """
     def cut(lines: Column) -> Column:
-        hashes = F.transform(lines, lambda line: F.xxhash64(line))
-        rolling = let(hashes, lambda h: F.transform(h, lambda x, i: F.when(i > 0, F.xxhash64(F.get(h, i - 1), x))))
+        marked = F.transform(lines, lambda line: F.struct(F.xxhash64(line).alias("hash"), is_long(line).alias("long")))
+        rolling = let(marked, lambda m: F.transform(m, lambda x, i: F.struct(
+            F.when(i > 0, F.xxhash64(F.get(m, i - 1)["hash"], x["hash"])).alias("hash"),
+            (x["long"] | F.get(m, i + 1)["long"]).alias("edge"))))
         ends = let(rolling, lambda r: F.filter(
             F.sequence(F.lit(0), F.size(r) - 1),
-            lambda i: (i == F.size(r) - 1) | ((F.get(r, i) < F.get(r, i - 1)) & (F.get(r, i) < F.get(r, i + 1)))))
+            lambda i: (i == F.size(r) - 1) | F.get(r, i)["edge"]
+            | ((F.get(r, i)["hash"] < F.get(r, i - 1)["hash"]) & (F.get(r, i)["hash"] < F.get(r, i + 1)["hash"]))))
         return let(ends, lambda e: F.transform(e, lambda end, k: let(
             F.coalesce(F.get(e, k - 1), F.lit(-1)),
             lambda last: F.array_join(F.slice(lines, last + 2, end - last), "\n"))))
@@ -34,9 +45,9 @@ def line_chunks(text: Column) -> Column:
     return F.when(text.isNotNull(), let(F.split(text, "\n"), cut)).otherwise(F.array().cast("array<string>"))
 
 
-def has_lines(chunk: Column) -> Column:
-    """Whether a chunk holds at least two lines with a word: single lines are no passage."""
-    return chunk.rlike(r"\A[\x20\x09-\x0D]*+[^\n]*+\n[\x20\x09-\x0D]*+[^\x20\x09-\x0D]")
+def is_passage(chunk: Column) -> Column:
+    """Whether a chunk is a passage: a long line, or at least two lines with a word."""
+    return is_long(chunk) | chunk.rlike(r"\A[\x20\x09-\x0D]*+[^\n]*+\n[\x20\x09-\x0D]*+[^\x20\x09-\x0D]")
 
 
 def without(chunks: Column, drops: Column) -> Column:
@@ -54,7 +65,7 @@ def without(chunks: Column, drops: Column) -> Column:
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with every repeated multi-line chunk removed from ``text`` but for its first place.
+    """``docs`` with every repeated passage (see :func:`is_passage`) removed from ``text`` but for its first place.
 
     The first place is the earliest in the document with the smallest doc_id. Chunks count as
     repeated when their text is equal byte for byte. All columns stay; ``n_chars``, if there is
@@ -70,7 +81,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     cut = line_chunks(F.col("text"))
 
-    passages = docs.select(number.alias("doc"), F.explode(cut).alias("passage")).where(has_lines(F.col("passage")))
+    passages = docs.select(number.alias("doc"), F.explode(cut).alias("passage")).where(is_passage(F.col("passage")))
     repeated = passages.groupBy("passage").agg(F.count("*").alias("n"), F.min("doc").alias("first_doc")).where("n > 1")
     # Should two passages share a hash, only the smaller is looked for.
     repeated = materialize(

@@ -43,6 +43,14 @@ def test_only_the_first_place_keeps_a_passage(spark, documents):
         assert texts[i].count("shared") <= 6  # what shares a chunk with own lines stays
 
 
+def test_a_long_line_is_a_passage_whatever_stands_around_it(spark, documents):
+    long, short = " ".join(f"w{i}" for i in range(50)), " ".join(f"v{i}" for i in range(49))
+    texts = by_id(drop_repeated_passages(documents(*(
+        (i, f"own {i}\n{long}\nmore {i}\n{short}\nlast {i}") for i in range(4)))))
+    assert texts[0] == f"own 0\n{long}\nmore 0\n{short}\nlast 0"
+    assert all(texts[i] == f"own {i}\nmore {i}\n{short}\nlast {i}" for i in (1, 2, 3))
+
+
 def test_matches_a_plain_count_of_chunks(spark, documents):
     texts = {i: "\n".join(f"w{(i * k) % 5} line\nsecond {k % 3}" for k in range(i % 7)) for i in range(30)}
     cut = {i: chunks_of(spark, t) for i, t in texts.items()}
