@@ -25,6 +25,7 @@ from urllib.parse import unquote
 EPUB_MIMETYPE = b"application/epub+zip"
 XHTML_MEDIA_TYPE = "application/xhtml+xml"
 CONTAINER_PATH = "META-INF/container.xml"
+DUBLIN_CORE = "{http://purl.org/dc/elements/1.1/}"
 
 # A self-closed element (``<script src="a.js"/>``) holds no raw text.
 _RAW_TEXT = re.compile(rb"(<(script|style)\b(?:[^>]*[^>/])?>)(.*?)(</\2\s*>)", re.S | re.I)
@@ -54,6 +55,7 @@ class Package:
     package_path: str
     items: list
     spine: list
+    root: ET.Element
 
 
 def _local(tag: str) -> str:
@@ -141,7 +143,28 @@ def open_package(content: bytes) -> Package:
                               _resolve(base_dir, el.get("href"), names)))
         elif tag == "itemref":
             spine.append(el.get("idref") or "")
-    return Package(archive, names, package_path, items, spine)
+    return Package(archive, names, package_path, items, spine, opf)
+
+
+def describe(content: bytes) -> dict:
+    """What a book says about itself in the Dublin Core elements of its package file.
+
+    ``title`` and ``language`` are the first of their kind, ``creators`` all in order, and
+    ``identifier`` the one that the package calls unique. Elements without text don't count.
+    """
+    root = open_package(content).root
+    found: dict[str, list] = {"title": [], "language": [], "creator": [], "identifier": []}
+    for metadata in (el for el in root if _local(el.tag) == "metadata"):
+        for el in metadata.iter():
+            name = el.tag.removeprefix(DUBLIN_CORE) if isinstance(el.tag, str) else ""
+            text = " ".join("".join(el.itertext()).split())
+            if name != el.tag and name in found and text:
+                found[name].append((el.get("id"), text))
+    unique = root.get("unique-identifier")
+    return {"title": next((text for _, text in found["title"]), None),
+            "creators": [text for _, text in found["creator"]],
+            "language": next((text for _, text in found["language"]), None),
+            "identifier": next((text for key, text in found["identifier"] if unique and key == unique), None)}
 
 
 def audit(content: bytes | None) -> list[str]:

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import hashlib
 import time
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,39 @@ class DigestBackend(SpeechBackend):
         return hashlib.md5(text.encode("utf-8")).hexdigest().encode("ascii")
 
 
+class StoredSpeech(SpeechBackend):
+    """Keeps what ``backend`` speaks in ``folder``, so that no text is paid for twice.
+
+    Audio is stored as soon as it is spoken, named by a digest of text and voice. A task or
+    job that runs again after a failure asks the backend only for what is missing.
+    """
+
+    def __init__(self, backend: SpeechBackend, folder: str):
+        self.backend, self.folder = backend, folder
+
+    def open(self) -> None:
+        self.files, self.base = fs.FileSystem.from_uri(self.folder)
+        self.backend.open()
+
+    def close(self) -> None:
+        self.backend.close()
+
+    def synthesize(self, text: str, voice: Voice) -> bytes:
+        key = hashlib.sha256(f"{voice}\n{text}".encode()).hexdigest()
+        path = f"{self.base}/{key[:2]}/{key}"
+        if self.files.get_file_info(path).type == fs.FileType.File:
+            with self.files.open_input_stream(path) as stored:
+                return stored.read()
+        audio = bytes(self.backend.synthesize(text, voice))
+        self.files.create_dir(f"{self.base}/{key[:2]}", recursive=True)
+        # Moved into place when complete: a task lost while writing leaves no half file behind.
+        part = f"{path}.{uuid.uuid4().hex}"
+        with self.files.open_output_stream(part) as out:
+            out.write(audio)
+        self.files.move(part, path)
+        return audio
+
+
 def _speak_batches(batches: Iterator[pa.RecordBatch], backend: SpeechBackend, voice: Voice,
                    max_attempts: int, backoff_seconds: float, audio_format: str
                    ) -> Iterator[pa.RecordBatch]:

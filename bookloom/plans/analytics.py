@@ -38,6 +38,35 @@ def chunk_speech_latency(spark: SparkSession, root: str) -> DataFrame:
         seconds(F.col("started_at"), F.col("done_at")).alias("speak_seconds"))
 
 
+HOUR_MICROS = 3600 * 1_000_000
+
+
+def speech_load_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, the most chunks being spoken at once and the seconds spoken.
+
+    Every chunk is cut at the full hours; a running sum of starts less ends is then the
+    number spoken at each instant. It is taken minute by minute, so a busy hour is spread
+    over many tasks.
+    """
+    chunks = (chunk_speech_latency(spark, root).filter(F.col("done_at") > F.col("started_at"))
+              .select(F.unix_micros("started_at").alias("s"), F.unix_micros("done_at").alias("e")))
+
+    def hour_of(micros):
+        return F.floor(micros / F.lit(HOUR_MICROS))
+
+    hours = chunks.select("s", "e", F.explode(F.sequence(hour_of(F.col("s")), hour_of(F.col("e") - 1))).alias("hour"))
+    begin = F.col("hour") * HOUR_MICROS
+    steps = hours.select("hour", F.explode(F.array(
+        F.struct(F.greatest(F.col("s") - begin, F.lit(0)).alias("at"), F.lit(1).alias("step")),
+        F.struct(F.least(F.col("e") - begin, F.lit(HOUR_MICROS)).alias("at"), F.lit(-1).alias("step")))).alias("x"))
+    changes = steps.groupBy("hour", "x.at").agg(F.sum("x.step").alias("change"))
+    at_once = running_sums(changes, ["hour"], "at", {"n": F.col("change")},
+                           bucket=F.floor(F.col("at") / F.lit(60 * 1_000_000)))
+    return at_once.groupBy("hour").agg(
+        F.max("n").alias("peak_chunks"), (F.sum(-F.col("at") * F.col("change")) / F.lit(1e6)).alias("busy_seconds")).select(
+        F.timestamp_micros(F.col("hour") * HOUR_MICROS).alias("hour"), "peak_chunks", "busy_seconds")
+
+
 def speech_latency_percentiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate daily percentiles of chunk speaking time (mergeable sketches per task)."""
     values = (chunk_speech_latency(spark, root).filter(F.col("speak_seconds").isNotNull())

@@ -29,6 +29,11 @@ def audit_book_structure(spark: SparkSession, root: str) -> DataFrame:
     return epub.audit_book_structure(_uploads(spark, root))
 
 
+def book_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """What every accepted book says about itself: title, creators, language, identifier."""
+    return books.book_catalog(_uploads(spark, root))
+
+
 def explode_book_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every XHTML document of every uploaded archive, in manifest order."""
     docs = epub.explode_book_documents(_uploads(spark, root))

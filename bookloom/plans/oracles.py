@@ -1,7 +1,9 @@
 """DuckDB statements of what some queries return, kept beside the jobs as ``.sql`` files.
 
 Each file is named after the query it states; the tables are views under their own
-names. Tests run the statement and compare it with the Spark job's result.
+names. Tests run the statement and compare it with the Spark job's result. Those in
+``sql/tracker`` go on from ``tracker_log.sql``, which states the events, members, counters
+and statuses of the message log.
 """
 
 from __future__ import annotations
@@ -13,4 +15,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every ``.sql`` file beside the jobs."""
-    return {path.stem: path.read_text() for path in sorted(SQL_DIR.glob("*.sql"))}
+    log = SQL_DIR / "tracker_log.sql"
+    found = {path.stem: path.read_text() for path in SQL_DIR.glob("*.sql") if path != log}
+    found |= {path.stem: log.read_text() + path.read_text() for path in SQL_DIR.glob("tracker/*.sql")}
+    return dict(sorted(found.items()))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from bookloom.functions.text import decode_utf8
 from bookloom.operators import audio, books, chunks, speech
+from bookloom.session import materialize
 from bookloom.sources import objects as layout
 from bookloom.sources.store import write_objects
 
@@ -63,7 +64,7 @@ def _append_messages(rows: DataFrame, messages: list[Column], tables_root: str)
 
 def admit_job(uploads: DataFrame, store_root: str, tables_root: str) -> DataFrame:
     """Admit uploads: store accepted EPUBs, quarantine the rest, announce and enqueue."""
-    outcome = books.admit_uploads(uploads)
+    outcome = materialize(books.admit_uploads(uploads), "admissions")
     outcome.filter(~F.col("accepted")).write.mode("append").parquet(f"{tables_root}/quarantine_uploads")
     accepted = uploads.join(outcome.filter("accepted").select("book_id"), "book_id", "left_semi")
     write_objects(accepted.select(F.format_string("%s/books/%s.epub", "book_id", "book_id").alias("path"),
@@ -76,8 +77,9 @@ def admit_job(uploads: DataFrame, store_root: str, tables_root: str) -> DataFram
 def split_job(spark: SparkSession, store_root: str, tables_root: str) -> DataFrame:
     """Split every stored book into chapter texts; report unreadable books as failed."""
     stored = layout.read_upload_files(spark, store_root).filter(F.col("path").rlike(r"^[^/]+/books/"))
-    scanned = books.scan_uploads(stored)
-    chapters = books.number_chapters(books.filter_content(books.documents_of_scan(scanned))).drop("item_index")
+    scanned = materialize(books.scan_uploads(stored), "archive-scan")
+    chapters = materialize(
+        books.number_chapters(books.filter_content(books.documents_of_scan(scanned))).drop("item_index"), "chapters")
     failed = books.admissions_of_scan(scanned).filter(~F.col("accepted"))
     write_objects(chapters.select(F.format_string("%s/chapters/%s.txt", "book_id", "chapter_id").alias("path"),
                                   F.encode("text", "UTF-8").alias("content")), store_root)
@@ -96,7 +98,9 @@ def chunk_job(spark: SparkSession, store_root: str, tables_root: str, max_bytes:
     decoded = objects.select("book_id", "chapter_id", "path", decode_utf8(F.col("content")).alias("text"))
     decoded.filter(F.col("text").isNull()).select("path").write.mode("append") \
         .parquet(f"{tables_root}/quarantine_texts")
-    rows = chunks.chunk_chapters(decoded.filter(F.col("text").isNotNull()), max_bytes)
+    chunks.chunk_chapters(decoded.filter(F.col("text").isNotNull()), max_bytes).write.mode("overwrite").parquet(
+        f"{tables_root}/chunks")
+    rows = spark.read.parquet(f"{tables_root}/chunks")
     write_objects(rows.select(F.format_string("%s/chunks/%s/chunk_%d.txt", "book_id", "chapter_id",
                                               "chunk_index").alias("path"),
                               F.encode("text", "UTF-8").alias("content")), store_root)
@@ -110,10 +114,11 @@ def chunk_job(spark: SparkSession, store_root: str, tables_root: str, max_bytes:
 
 def speech_job(spark: SparkSession, store_root: str, tables_root: str,
                backend: speech.SpeechBackend) -> DataFrame:
-    """Speak every stored chunk text that has no audio yet and store the audio."""
-    texts = layout.chunk_text_objects(layout.scan_text_objects(spark, store_root)).filter(
-        F.col("chunk_index") > 0)
-    todo = texts.select("book_id", "chapter_id", "chunk_index", decode_utf8(F.col("content")).alias("text"))
+    """Speak every chunk of the chunk table that has no audio yet and store the audio.
+
+    The table has empty chunks too, which Spark skips when it reads the text files.
+    """
+    todo = spark.read.parquet(f"{tables_root}/chunks")
     existing = speech.stored_chunk_keys(layout.scan_audio_segments(spark, store_root))
     run_path = f"{tables_root}/speech/run={uuid.uuid4().hex}"
     speech.synthesize_chunks(todo, backend, existing=existing).write.parquet(run_path)
@@ -139,7 +144,7 @@ def stitch_job(spark: SparkSession, store_root: str, tables_root: str) -> DataFr
     ready = (audio.chapters_ready_to_stitch(texts, sounds).filter("ready")
              .select("book_id", "chapter_id"))
     segments = layout.stitch_segments(sounds).join(ready, ["book_id", "chapter_id"], "left_semi")
-    stitched = audio.stitch_chapters(segments)
+    stitched = materialize(audio.stitch_chapters(segments), "stitched")
     write_objects(stitched.select(F.format_string("%s/audio/%s.mp3", "book_id", "chapter_id").alias("path"),
                                   F.col("audio").alias("content")), store_root)
     _append_messages(stitched, [_message("stitch", "tracker", 1, "update_chapter_status", "completed",

@@ -41,13 +41,13 @@ def _doc(body: str) -> bytes:
 
 
 def make_epub(items, spine=None, mimetype=b"application/epub+zip", container=CONTAINER,
-              skip=()) -> bytes:
+              skip=(), metadata="") -> bytes:
     """A small EPUB: items are (id, href, media_type, bytes)."""
     manifest = "".join(f'<item id="{i}" href="{h}" media-type="{m}"/>' for i, h, m, _ in items)
     spine = [i for i, _, m, _ in items if m == "application/xhtml+xml"] if spine is None else spine
     refs = "".join(f'<itemref idref="{i}"/>' for i in spine)
-    opf = (f'<?xml version="1.0"?><package xmlns="http://www.idpf.org/2007/opf" version="3.0">'
-           f"<manifest>{manifest}</manifest><spine>{refs}</spine></package>").encode()
+    opf = (f'<?xml version="1.0"?><package xmlns="http://www.idpf.org/2007/opf" version="3.0" unique-identifier="main">'
+           f"{metadata}<manifest>{manifest}</manifest><spine>{refs}</spine></package>").encode()
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:
         if mimetype is not None:

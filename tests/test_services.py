@@ -19,7 +19,8 @@ def test_stage_jobs_fill_the_store_and_replay_to_completion(spark):
                                ("nope", "x.epub", "text/plain", b"x")])
     services.admit_job(uploads, store, tables)
     services.split_job(spark, store, tables)
-    services.chunk_job(spark, store, tables)
+    # A first sentence over the budget leaves an empty first chunk, which has a job like any other.
+    services.chunk_job(spark, store, tables, max_bytes=10)
     services.speech_job(spark, store, tables, speech.DigestBackend())
     services.speech_job(spark, store, tables, speech.DigestBackend())
     services.stitch_job(spark, store, tables)
@@ -32,7 +33,7 @@ def test_stage_jobs_fill_the_store_and_replay_to_completion(spark):
     ordered = sorted(rows, key=lambda r: (r.book_id, tuple(r.order)))
     speech_jobs = [r for r in ordered if r.queue == "speech"]
     removals = [r for r in ordered if json.loads(r.body).get("operation") == "remove_chunk"]
-    assert len(speech_jobs) == len(removals) == 2
+    assert len(speech_jobs) == len(removals) == 4
     queue = spark.createDataFrame([(i + 1, r.queue, None, r.body) for i, r in enumerate(ordered)],
                                   schemas.QUEUE_MESSAGES)
     progress = reports.book_progress(reports.TrackerState(messages.valid_tracker_events(queue))).first()

@@ -5,16 +5,16 @@ from __future__ import annotations
 import json
 import tempfile
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bookloom import schemas
 from bookloom.functions.chunking import strict_chunks
-from bookloom.operators import lifecycle, messages, reports, speech
+from bookloom.operators import books, lifecycle, messages, reports, speech
+from bookloom.plans import streams
 from bookloom.plans.pipeline import run_pipeline
-from bookloom.streaming import jobs
-from bookloom.streaming import state as st_state
 from tests.test_markup_and_archives import SAMPLE, _uploads, make_epub
 
 
@@ -61,22 +61,57 @@ def test_export_names(spark):
     assert len({v[0] for v in got.values()}) == 4
 
 
-def test_chapter_fires_once_across_micro_batches(spark):
-    """Three expected chunks whose audio arrives as 1, 1, 3, 2, 2 in separate micro-batches."""
-    source = tempfile.mkdtemp(prefix="bookloom-audio-src-")
+def test_chapter_is_stitched_once_from_what_has_arrived(spark):
+    """Three chunks arrive in several micro-batches, one of which runs again; later copies change nothing."""
     work = tempfile.mkdtemp(prefix="bookloom-audio-work-")
-    for n, idx in enumerate([1, 1, 3, 2, 2]):
-        spark.createDataFrame([(f"b/chunks/c/audio/chunk_{idx}.mp3", 1, None, bytearray(b"x"))],
-                              schemas.STORED_OBJECTS).coalesce(1).write.parquet(f"{source}/f={n}")
     expected = spark.createDataFrame([("b", "c", str(i), i, 3) for i in (1, 2, 3)],
                                      "book_id string, chapter_id string, digits string, chunk_index int, "
                                      "n_expected long")
-    stream = (spark.readStream.schema(schemas.STORED_OBJECTS).option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", 1).parquet(source))
-    jobs.run_available(jobs.readiness_stream(stream, expected), f"{work}/ckpt", jobs.batch_writer(f"{work}/out"))
-    fired = jobs.read_batches(spark, f"{work}/out", st_state.READY_OUTPUT).collect()
-    assert [(r.book_id, r.chapter_id) for r in fired] == [("b", "c")]
-    assert fired[0].batch == 3
+    arrivals = [[(1, b"a"), (2, b"")], [(3, b"c")], [(2, b"b")], [(2, b"late"), (4, b"late")]]
+    for n in (0, 1, 2, 2, 3):
+        batch = spark.createDataFrame([(f"b/chunks/c/audio/chunk_{i}.mp3", len(audio), None, bytearray(audio))
+                                       for i, audio in arrivals[n]], schemas.STORED_OBJECTS)
+        streams.stitch_arrivals(batch, n, expected, work, f"{work}/store")
+    stitched = spark.read.parquet(f"{work}/out").collect()
+    assert [(r.book_id, r.chapter_id, bytes(r.audio), r.batch) for r in stitched] == [("b", "c", b"abc", 2)]
+    with open(f"{work}/store/b/audio/c.mp3", "rb") as stored:
+        assert stored.read() == b"abc"
+    assert [json.loads(r.body) for r in spark.read.parquet(f"{work}/messages").collect()] == [
+        {"operation": "update_chapter_status", "book_uuid": "b", "chapter_uuid": "c", "status": "completed"}]
+
+
+def test_speech_is_paid_for_once_although_a_worker_is_lost(spark, tmp_path):
+    class Flaky(speech.SpeechBackend):
+        """Notes every call, and ends its worker process once, half way."""
+
+        def synthesize(self, text, voice):
+            import os
+            if len(os.listdir(calls)) == 4 and not os.path.exists(lost):
+                open(lost, "w").close()
+                os._exit(1)
+            with open(f"{calls}/{text}", "a") as note:
+                note.write("x")
+            return text.encode()
+
+    calls, lost = str(tmp_path / "calls"), str(tmp_path / "lost")
+    (tmp_path / "calls").mkdir()
+    chunks = spark.createDataFrame([("b", "c", i, f"text {i}") for i in range(8)],
+                                   "book_id string, chapter_id string, chunk_index int, text string").coalesce(1)
+    spoken = speech.synthesize_chunks(chunks, speech.StoredSpeech(Flaky(), str(tmp_path / "speech")))
+    with pytest.raises(Exception):
+        spoken.collect()
+    assert sorted((r.chunk_index, bytes(r.audio)) for r in spoken.collect()) == [(i, f"text {i}".encode()) for i in range(8)]
+    assert [note.read_text() for note in (tmp_path / "calls").iterdir()] == ["x"] * 8
+
+
+def test_book_catalog_reads_the_package_metadata(spark):
+    about = ('<metadata xmlns:d="http://purl.org/dc/elements/1.1/"><d:title> </d:title><d:title>A  long\n&amp; winding road</d:title>'
+             '<d:creator>B</d:creator><d:creator>A</d:creator><d:creator>B</d:creator><d:identifier>x</d:identifier>'
+             '<d:identifier id="main">urn:1</d:identifier></metadata>')
+    uploads = _uploads(spark, [("a", "a.epub", "application/epub+zip", make_epub(SAMPLE, metadata=about)),
+                               ("bad", "b.txt", "text/plain", b"x")])
+    assert [tuple(r) for r in books.book_catalog(uploads).collect()] == [
+        ("a", "A long & winding road", ["B", "A", "B"], None, "urn:1")]
 
 
 @settings(max_examples=25, deadline=None)
