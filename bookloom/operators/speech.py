@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bookloom import schemas
 from bookloom.runtime import ship_package
@@ -95,8 +96,8 @@ class StoredSpeech(SpeechBackend):
 
 
 def _speak_batches(batches: Iterator[pa.RecordBatch], backend: SpeechBackend, voice: Voice,
-                   max_attempts: int, backoff_seconds: float, audio_format: str
-                   ) -> Iterator[pa.RecordBatch]:
+                   max_attempts: int, backoff_seconds: float, audio_format: str,
+                   keep: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     backend.open()
     try:
         for batch in batches:
@@ -124,24 +125,27 @@ def _speak_batches(batches: Iterator[pa.RecordBatch], backend: SpeechBackend, vo
                 [pa.array(cols["book_id"], pa.string()), pa.array(cols["chapter_id"], pa.string()),
                  pa.array(cols["chunk_index"], pa.int32()),
                  pa.array([audio_format] * n, pa.string()),
-                 pa.array(audio, pa.binary()), pa.array(errors, pa.string())],
-                names=["book_id", "chapter_id", "chunk_index", "format", "audio", "error"])
+                 pa.array(audio, pa.binary()), pa.array(errors, pa.string()),
+                 *(batch.column(name) for name in keep)],
+                names=["book_id", "chapter_id", "chunk_index", "format", "audio", "error", *keep])
     finally:
         backend.close()
 
 
 def synthesize_chunks(chunks: DataFrame, backend: SpeechBackend, voice: Voice = Voice(),
                       max_attempts: int = 3, backoff_seconds: float = 0.5,
-                      existing: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+                      existing: DataFrame | None = None, partitions: int | None = None,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Speech audio for every chunk: book_id, chapter_id, chunk_index, format, audio, error.
 
     ``chunks`` has book_id, chapter_id, chunk_index and text (null text means the
     stored bytes were not valid UTF-8; such rows get an error, not a call).
     ``existing`` holds keys (book_id, chapter_id, chunk_index) whose audio is already
     stored; those chunks are not spoken again. ``partitions`` bounds how many calls
-    run at once across the cluster (the backend's concurrency budget).
+    run at once across the cluster (the backend's concurrency budget). ``keep`` names
+    further columns of ``chunks`` to carry along, which saves joining them to the audio.
     """
-    todo = chunks.select("book_id", "chapter_id", "chunk_index", "text")
+    todo = chunks.select("book_id", "chapter_id", "chunk_index", "text", *keep)
     if existing is not None:
         todo = todo.join(existing.select("book_id", "chapter_id", "chunk_index"),
                          ["book_id", "chapter_id", "chunk_index"], "left_anti")
@@ -150,10 +154,10 @@ def synthesize_chunks(chunks: DataFrame, backend: SpeechBackend, voice: Voice =
     fmt = voice.encoding.lower()
 
     def run(batches):
-        return _speak_batches(batches, backend, voice, max_attempts, backoff_seconds, fmt)
+        return _speak_batches(batches, backend, voice, max_attempts, backoff_seconds, fmt, keep)
 
     ship_package()
-    return todo.mapInArrow(run, schemas.CHUNK_AUDIO)
+    return todo.mapInArrow(run, StructType([*schemas.CHUNK_AUDIO.fields, *(todo.schema[name] for name in keep)]))
 
 
 def stored_chunk_keys(audio_objects: DataFrame) -> DataFrame:

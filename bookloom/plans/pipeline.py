@@ -47,12 +47,10 @@ def run_pipeline(uploads: DataFrame, backend: speech.SpeechBackend, work_dir: st
     chunk_rows = materialize(chunks.chunk_chapters(chapters, max_bytes,
                                                    keep=("book_id", "chapter_id", "chapter_index")), "chunks")
     audio_path = f"{work_dir}/chunk_audio"
-    spoken = speech.synthesize_chunks(chunk_rows.select("book_id", "chapter_id", "chunk_index", "text"),
-                                      backend, partitions=spark.sparkContext.defaultParallelism)
+    spoken = speech.synthesize_chunks(chunk_rows, backend, partitions=spark.sparkContext.defaultParallelism,
+                                      keep=("chapter_index", "chunk_count"))
     spoken.write.mode("errorifexists").parquet(audio_path)
-    chunk_audio = spark.read.parquet(audio_path).join(
-        chunk_rows.select("book_id", "chapter_id", "chapter_index", "chunk_index", "chunk_count"),
-        ["book_id", "chapter_id", "chunk_index"])
+    chunk_audio = spark.read.parquet(audio_path)
     ordered = F.expr("listagg(audio, X'') WITHIN GROUP (ORDER BY chunk_index)")
     chapter_audio = (chunk_audio.groupBy("book_id", "chapter_id", "chapter_index")
                      .agg(F.count("*").alias("n_chunks"), F.max("chunk_count").alias("chunk_count"),
