@@ -182,17 +182,20 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 def article_text(html: str | None, template: list[int] | None, slot: str | None) -> str:
     """The article of one page, its blocks joined by spaces; empty if there is none.
 
-    Elements that declare an article are taken at their word. Otherwise the article is the text
-    of the host's slot, or of the whole page where that slot is missing, less template text
-    and blocks that consist of links.
+    Template text is left out everywhere. Elements that declare an article bound it. Otherwise
+    it is the text of the host's slot, or of the whole page where that slot is missing, less
+    blocks that consist of links. Where most of a declared article is on the host's other pages
+    too, these are versions of one article and not a template: then all of it stays.
     """
     if not html:
         return ""
     blocks = Page(html).blocks
-    declared = [text for _, text, article, _ in blocks if article]
-    if declared:
-        return " ".join(declared)
     fixed = set() if template is None else set(template)
+    declared = [(path, text) for path, text, article, _ in blocks if article]
+    if declared:
+        whole = " ".join(text for _, text in declared)
+        own = " ".join(text for path, text in declared if _key(path, text) not in fixed)
+        return own if 2 * len(own) >= len(whole) else whole
     free = [(path, text) for path, text, _, linked in blocks if linked < 0.5 and _key(path, text) not in fixed]
     inside = [text for path, text in free if slot and f"{path}/".startswith(f"{slot}/")]
     return " ".join(inside or [text for _, text in free])

@@ -35,5 +35,15 @@ def test_template_text_is_told_from_the_slot(pages):
     assert (got[100], got[101], got[102]) == ("No host", "Alone", "")
 
 
+def test_wording_that_a_host_repeats_in_its_articles_is_left_out(spark):
+    layout = "<body><article><h1>Title {i}</h1><p>Story {i} begins here, long ago and far away.</p><p>Read more stories like this</p></article>"
+    rows = [(i, f"http://site.com/{i}", layout.format(i=i)) for i in range(6)]
+    # Versions of one article: most of it is on all pages of the host.
+    rows += [(i, f"http://copy.com/{i}", f"<body><article><p>The same long story on every page.</p><p>Version {i}</p></article>") for i in range(6, 10)]
+    got = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Title {i} Story {i} begins here, long ago and far away." for i in range(6))
+    assert all(got[i] == f"The same long story on every page. Version {i}" for i in range(6, 10))
+
+
 def test_no_pages(pages):
     assert extract_articles(pages.limit(0)).count() == 0
