@@ -147,10 +147,11 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
     Occurrence vectors are summed up as hashes of (page, times), so that no task ever holds the
     pages of a host. A class is valid if it has a tag and if ordering its tokens by their first
-    or by their last place on any page gives the same order.
+    or by their last place on any page gives the same order. A page that a host has under several
+    urls counts once, or else its article would be on as many pages as the template is.
     """
     ship_package()
-    per_page = pages.where("host <> '' AND html <> ''").select("host", "html").mapInPandas(_tokens, TOKEN)
+    per_page = pages.where("host <> '' AND html <> ''").select("host", "html").distinct().mapInPandas(_tokens, TOKEN)
     tokens = materialize(per_page.groupBy("host", "path", "text").agg(
         F.count("*").alias("pages"), F.sum(F.pmod(F.xxhash64("page", "times"), F.lit(1 << 32))).alias("vector"),
         F.min("place").alias("low"), F.max("place").alias("high"), F.sum("chars").alias("chars")), "tokens")

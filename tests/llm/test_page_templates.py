@@ -45,5 +45,12 @@ def test_wording_that_a_host_repeats_in_its_articles_is_left_out(spark):
     assert all(got[i] == f"The same long story on every page. Version {i}" for i in range(6, 10))
 
 
+def test_a_page_under_several_urls_keeps_its_text(spark):
+    html = "<body><div class='box'><p>The only story of this host.</p></div>"
+    rows = [(i, f"http://site.com/{i}", html) for i in range(4)]
+    got = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["The only story of this host."] * 4
+
+
 def test_no_pages(pages):
     assert extract_articles(pages.limit(0)).count() == 0
