@@ -2,7 +2,10 @@
 
 A text is cut into chunks of lines where a rolling hash over neighbouring lines says so, not
 after a fixed count. The cuts depend on the lines around them only, so a passage that moves
-up or down between documents is cut alike in both. Everything is a column expression.
+up or down between documents is cut alike in both. A chunk at the edge of a passage takes in
+lines from around it, though. So the shortest runs of whole lines that have a number of words
+are compared too, from each line on and up to each line: together they cover every repeated
+passage of that many words to its edges. Everything is a column expression.
 """
 
 from __future__ import annotations
@@ -13,16 +16,25 @@ from pyspark.sql import functions as F
 from bookloom.llm.frames import free_names, let
 from bookloom.session import materialize
 
-#: A line with so many words fills several lines of a page: it is a passage by itself.
+#: A line with so many words fills several lines of a page: it is a passage by itself, and so
+#: are shorter lines in a row that have as many together.
 LONG_LINE = 50
+#: Captures, from the start of each line on, the shortest run of whole lines with so many words.
+RUN = rf"(?dm)^(?=([\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{LONG_LINE - 1}}}[^\x20\x09-\x0D][^\n]*+))"
 
 
 def is_long(line: Column) -> Column:
     return line.rlike(rf"\A[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{LONG_LINE - 1}}}[^\x20\x09-\x0D]")
 
 
-def line_chunks(text: Column) -> Column:
-    """The text as an array of chunks, each some whole lines; joined by ``\\n`` they give it back.
+def _span(at: Column, lines: Column, passage: Column) -> Column:
+    return F.struct(at.cast("int").alias("at"), lines.cast("int").alias("lines"), passage.alias("passage"))
+
+
+def chunk_spans(text: Column) -> Column:
+    """The text as an array of chunks, each some whole ``lines`` from line ``at`` on.
+
+    The ``passage`` of each, joined by ``\\n``, give the text back.
 
     Every line has a rolling hash: that of the line and the one before it. A chunk ends after
     a line whose rolling hash is smaller than both of its neighbours', and at the end of the
@@ -40,9 +52,28 @@ def line_chunks(text: Column) -> Column:
             | ((F.get(r, i)["hash"] < F.get(r, i - 1)["hash"]) & (F.get(r, i)["hash"] < F.get(r, i + 1)["hash"]))))
         return let(ends, lambda e: F.transform(e, lambda end, k: let(
             F.coalesce(F.get(e, k - 1), F.lit(-1)),
-            lambda last: F.array_join(F.slice(lines, last + 2, end - last), "\n"))))
+            lambda last: _span(last + 1, end - last, F.array_join(F.slice(lines, last + 2, end - last), "\n")))))
+
+    return F.when(text.isNotNull(), let(F.split(text, "\n"), cut)).otherwise(F.array().cast("array<struct<at:int,lines:int,passage:string>>"))
+
+
+def line_chunks(text: Column) -> Column:
+    """The passages of :func:`chunk_spans`."""
+    return F.transform(chunk_spans(text), lambda chunk: chunk["passage"])
 
-    return F.when(text.isNotNull(), let(F.split(text, "\n"), cut)).otherwise(F.array().cast("array<string>"))
+
+def run_spans(text: Column) -> Column:
+    """The shortest runs of lines with ``LONG_LINE`` words: from each line on, and up to each line.
+
+    The second kind is found from the end of the text, in its reverse.
+    """
+    def size(passage: Column) -> Column:
+        return F.size(F.split(passage, "\n"))
+
+    onward = F.transform(F.regexp_extract_all(text, F.lit(RUN), F.lit(1)), lambda run, at: _span(at, size(run), run))
+    upward = let(size(text), lambda n: F.transform(F.regexp_extract_all(F.reverse(text), F.lit(RUN), F.lit(1)), lambda run, k: let(
+        size(run), lambda lines: _span(n - k - lines, lines, F.reverse(run)))))
+    return F.concat(onward, upward)
 
 
 def is_passage(chunk: Column) -> Column:
@@ -50,57 +81,60 @@ def is_passage(chunk: Column) -> Column:
     return is_long(chunk) | chunk.rlike(r"\A[\x20\x09-\x0D]*+[^\n]*+\n[\x20\x09-\x0D]*+[^\x20\x09-\x0D]")
 
 
-def without(chunks: Column, drops: Column) -> Column:
-    """``chunks`` less those that ``drops`` names by place (``at``, ascending) and text (``passage``).
+def without(text: Column, drops: Column) -> Column:
+    """``text`` less the lines that ``drops`` names by place (``at``, ``lines``) and content (``passage``).
 
-    A chunk whose text differs from the one named stays. Whole runs between two drops are
-    copied at once, so the cost follows the length of the text.
+    Lines that differ from the passage named stay. Drops may overlap.
     """
-    ends = F.concat(drops, F.array(F.struct(F.size(chunks).alias("at"), F.lit(None).cast("string").alias("passage"))))
-    return let(ends, lambda marks: F.flatten(F.transform(marks, lambda mark, k: let(
-        F.coalesce(F.get(marks, k - 1)["at"] + 1, F.lit(0)),
-        lambda start: F.concat(
-            F.slice(chunks, start + 1, mark["at"] - start),
-            F.filter(F.slice(chunks, mark["at"] + 1, 1), lambda chunk: chunk != mark["passage"]))))))
-
+    def cut(lines: Column) -> Column:
+        found = F.filter(drops, lambda d: F.array_join(F.slice(lines, d["at"] + 1, d["lines"]), "\n") == d["passage"])
+        gone = F.flatten(F.transform(found, lambda d: F.sequence(d["at"], d["at"] + d["lines"] - 1)))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
-def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """``docs`` with every repeated passage (see :func:`is_passage`) removed from ``text`` but for its first place.
+    return let(F.split(text, "\n"), cut)
 
-    The first place is the earliest in the document with the smallest doc_id. Chunks count as
-    repeated when their text is equal byte for byte. All columns stay; ``n_chars``, if there is
-    one, follows the new text. A text of repeated chunks only becomes empty; a null text stays
-    null. Rows repeated with the same doc_id and text count as one document and are cut alike,
-    and a null doc_id comes after all others.
 
-    Grouping the chunk texts finds the repeated ones (each task first sums up its own copies).
-    Their places are found by hash, and the text they must equal travels with them, so one
-    shuffle of the documents both compares and removes.
+def drop_repeated_passages(docs: DataFrame) -> DataFrame:
+    """``docs`` with every repeated passage removed from ``text`` but for its first place.
+
+    Passages are chunks (see :func:`is_passage`) and runs of lines (see :func:`run_spans`). The
+    first place is the earliest in the document with the smallest doc_id; places that overlap
+    it stay. Passages count as repeated when their text is equal byte for byte. All columns
+    stay; ``n_chars``, if there is one, follows the new text. A text of repeated passages only
+    becomes empty; a null text stays null. Rows repeated with the same doc_id and text count as
+    one document and are cut alike, and a null doc_id comes after all others.
+
+    Each line removed has an equal one at an earlier place, so the first of them always stays.
+    Grouping hashes finds the passages that may be repeated. Only their first places are read
+    as text, which then travels to the other places and is compared there.
     """
     doc, digest, drops = free_names(docs, "doc", "digest", "drops")
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    cut = line_chunks(F.col("text"))
-
-    passages = docs.select(number.alias("doc"), F.explode(cut).alias("passage")).where(is_passage(F.col("passage")))
-    repeated = passages.groupBy("passage").agg(F.count("*").alias("n"), F.min("doc").alias("first_doc")).where("n > 1")
-    # Should two passages share a hash, only the smaller is looked for.
-    repeated = materialize(
-        repeated.groupBy(F.xxhash64("passage").alias("hash")).agg(F.min(F.struct("passage", "first_doc")).alias("found"))
-        .select("hash", "found.*"), "passages")
-
-    places = docs.select(
-        number.alias(doc), F.xxhash64("text").alias(digest),
-        F.posexplode(F.transform(cut, lambda c: F.xxhash64(c))).alias("at", "hash"))
-    earlier = F.min("at").over(Window.partitionBy(doc, digest, "hash"))
+    texts = docs.where("text IS NOT NULL").select(number.alias("doc"), F.xxhash64("text").alias("digest"), "text")
+
+    spans = F.concat(F.filter(chunk_spans(F.col("text")), lambda c: is_passage(c["passage"])), run_spans(F.col("text")))
+    hashed = F.transform(spans, lambda s: F.struct(s["at"].alias("at"), s["lines"].alias("lines"), F.xxhash64(s["passage"]).alias("hash")))
+    places = materialize(texts.select("doc", "digest", F.explode(F.array_distinct(hashed)).alias("span")).select("doc", "digest", "span.*"), "places")
+
+    first = places.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc", "digest", "at", "lines")).alias("first")).where("n > 1")
+    wanted = first.groupBy("first.doc", "first.digest").agg(F.collect_list(F.struct("hash", "first")).alias("wanted"))
+    read = let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
+        w["hash"].alias("hash"), w["first"].alias("first"),
+        F.array_join(F.slice(lines, w["first"]["at"] + 1, w["first"]["lines"]), "\n").alias("passage"))))
+    repeated = texts.join(wanted, ["doc", "digest"]).select(F.explode(read).alias("found")).select("found.*")
+    # Rows repeated with the same doc_id and text read the same passage.
+    repeated = materialize(repeated.groupBy("hash").agg(F.min(F.struct("first", "passage")).alias("found")).select("hash", "found.*"), "passages")
+
+    elsewhere = (F.col("first.doc") != F.col("doc")) | (F.col("first.digest") != F.col("digest"))
     removed = (
         # Dealt anew by document, so that Spark may split the join where one passage is very common.
-        places.join(repeated, "hash").repartition(doc, digest).withColumn("earliest", earlier)
-        .where((F.col("first_doc") != F.col(doc)) | (F.col("at") > F.col("earliest")))
-        .groupBy(doc, digest).agg(F.sort_array(F.collect_set(F.struct("at", "passage"))).alias(drops)))
+        places.join(repeated, "hash").where(elsewhere | (F.col("at") >= F.col("first.at") + F.col("first.lines")))
+        .repartition("doc", "digest").groupBy(F.col("doc").alias(doc), F.col("digest").alias(digest))
+        .agg(F.collect_set(F.struct("at", "lines", "passage")).alias(drops)))
 
     joined = docs.withColumns({doc: number, digest: F.xxhash64("text")}).join(removed, [doc, digest], "left")
-    kept = let(cut, lambda chunks: F.array_join(without(chunks, F.col(drops)), "\n"))
-    out = joined.withColumn("text", F.when(F.col(drops).isNull(), F.col("text")).otherwise(kept))
+    out = joined.withColumn("text", F.when(F.col(drops).isNull(), F.col("text")).otherwise(without(F.col("text"), F.col(drops))))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
     return out.select(*docs.columns)

@@ -51,6 +51,21 @@ def test_a_long_line_is_a_passage_whatever_stands_around_it(spark, documents):
     assert all(texts[i] == f"own {i}\nmore {i}\n{short}\nlast {i}" for i in (1, 2, 3))
 
 
+def test_short_lines_with_fifty_words_together_are_a_passage(spark, documents):
+    passage = [" ".join(f"{name}{i}" for i in range(n)) for name, n in (("a", 20), ("b", 25), ("c", 6), ("d", 3))]
+    short = [" ".join(f"{name}{i}" for i in range(24)) for name in "xy"]
+    texts = by_id(drop_repeated_passages(documents(*(
+        (i, "\n".join([f"own {i}", *passage, f"more {i}", short[0], f"between {i}", short[1], f"last {i}"])) for i in range(12)))))
+    assert texts[0].split("\n") == ["own 0", *passage, "more 0", short[0], "between 0", short[1], "last 0"]
+    for i in range(1, 12):
+        assert texts[i].split("\n") == [f"own {i}", f"more {i}", short[0], f"between {i}", short[1], f"last {i}"]
+
+
+def test_a_run_that_overlaps_its_first_place_stays(spark, documents):
+    line = " ".join(f"w{i}" for i in range(30))
+    assert by_id(drop_repeated_passages(documents((1, "\n".join([line] * 3)))))[1].startswith(f"{line}\n{line}")
+
+
 def test_matches_a_plain_count_of_chunks(spark, documents):
     texts = {i: "\n".join(f"w{(i * k) % 5} line\nsecond {k % 3}" for k in range(i % 7)) for i in range(30)}
     cut = {i: chunks_of(spark, t) for i, t in texts.items()}
