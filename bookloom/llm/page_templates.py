@@ -4,7 +4,7 @@ Tokens are the opening tags and text blocks of a page, each with its path of ele
 occurrence vector of a token lists how often each page of the host has it. Tokens with equal
 vectors come from the same place in the program that wrote the pages, so they form a class;
 a class that many pages share, in one order, is part of the template. What lies between
-template tokens are slots, and the slot whose text varies most holds the articles.
+template tokens are slots. The article is the text of all slots but menus, whose text is links.
 """
 
 from __future__ import annotations
@@ -25,14 +25,16 @@ from bookloom.session import materialize
 
 #: A template token is on so many pages of its host at least, and on half of them.
 MIN_PAGES = 3
-#: The article slot is the deepest element that holds this share of a host's varying text.
-SLOT_SHARE = 0.6
+#: A slot is a menu where this share of its text is in links.
+MENU_SHARE = 0.8
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var".split())
 #: Elements that never hold article text.
 ASIDE = set("head nav footer aside form script style noscript template dialog menu button select textarea iframe object svg canvas audio video".split())
 ARTICLE = {"article", "main"}
+#: The path of a heading.
+HEADING = re.compile(r"/h[1-6](\.[^/]*)?$")
 #: Words in a class or id that mark menus, adverts, notices, comments and the like.
 ASIDE_WORDS = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright
  disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted
@@ -65,7 +67,7 @@ class Page(HTMLParser):
         text = " ".join("".join(self.text).split())
         _, path, aside, article = self.stack[-1]
         if text and not aside:
-            self.blocks.append((path, text, article, self.linked / len(text)))
+            self.blocks.append((path, text, article, self.linked / len(text.replace(" ", ""))))
         self.text, self.linked = [], 0
 
     def leave(self, tag: str, within: set[str]) -> None:
@@ -114,14 +116,14 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.text.append(data)
         if self.links:
-            self.linked += len(data.strip())
+            self.linked += len("".join(data.split()))
 
 
 def _key(path: str, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63)
 
 
-TOKEN = "host string, page long, path string, text long, times int, place int, chars long"
+TOKEN = "host string, page long, path string, text long, times int, place int, chars long, linked double"
 
 
 def _tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,20 +132,20 @@ def _tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for host, html in zip(frame["host"], frame["html"], strict=True):
             page, name = Page(html), xxhash.xxh64_intdigest(html) - (1 << 63)
-            rows.append((host, name, "", None, 1, 0, 0))
+            rows.append((host, name, "", None, 1, 0, 0, 0.0))
             tags = Counter(page.opened)
-            rows += [(host, name, path, None, n, place, 0) for place, (path, n) in enumerate(tags.items())]
+            rows += [(host, name, path, None, n, place, 0, 0.0) for place, (path, n) in enumerate(tags.items())]
             keys = Counter(_key(path, text) for path, text, *_ in page.blocks)
-            seen = {_key(path, text): (path, place, len(text)) for place, (path, text, *_) in enumerate(page.blocks)}
-            rows += [(host, name, path, key, keys[key], place, chars) for key, (path, place, chars) in seen.items()]
-        names = ["host", "page", "path", "text", "times", "place", "chars"]
+            seen = {_key(path, text): (path, place, len(text), len(text) * linked) for place, (path, text, _, linked) in enumerate(page.blocks)}
+            rows += [(host, name, path, key, keys[key], *found) for key, (path, *found) in seen.items()]
+        names = ["host", "page", "path", "text", "times", "place", "chars", "linked"]
         out = pd.DataFrame(dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)), dtype="object")
         yield out.assign(text=out["text"].astype("Int64"))
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """One row per host of ``pages`` (``host``, ``html``): ``template``, the keys of its fixed text
-    blocks, and ``slot``, the path of the element that holds the articles.
+    blocks, and ``menus``, the paths whose varying text is links. Hosts of few pages have neither.
 
     Occurrence vectors are summed up as hashes of (page, times), so that no task ever holds the
     pages of a host. A class is valid if it has a tag and if ordering its tokens by their first
@@ -154,7 +156,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     per_page = pages.where("host <> '' AND html <> ''").select("host", "html").distinct().mapInPandas(_tokens, TOKEN)
     tokens = materialize(per_page.groupBy("host", "path", "text").agg(
         F.count("*").alias("pages"), F.sum(F.pmod(F.xxhash64("page", "times"), F.lit(1 << 32))).alias("vector"),
-        F.min("place").alias("low"), F.max("place").alias("high"), F.sum("chars").alias("chars")), "tokens")
+        F.min("place").alias("low"), F.max("place").alias("high"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked")), "tokens")
     hosts = materialize(tokens.where("path = '' AND text IS NULL").select("host", F.col("pages").alias("all_pages")), "hosts")
     counted = tokens.where("path <> ''").join(hosts, "host")
     fixed = (F.col("pages") >= MIN_PAGES) & (2 * F.col("pages") >= F.col("all_pages"))
@@ -169,23 +171,28 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     template = valid.select("host", F.explode("members.text").alias("text")).where("text IS NOT NULL").groupBy("host").agg(
         F.sort_array(F.collect_list("text")).alias("template"))
 
-    varying = counted.where(~fixed & F.col("text").isNotNull()).groupBy("host", "path").agg(F.sum("chars").alias("chars"))
-    steps = F.split("path", "/")
-    parents = varying.select("host", "chars", F.explode(F.transform(
-        F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))).alias("slot"))
-    sums = parents.groupBy("host", "slot").agg(F.sum("chars").alias("chars"))
-    whole = sums.where("slot = ''").select("host", F.col("chars").alias("all_chars"))
-    slots = sums.join(whole, "host").where(F.col("chars") >= SLOT_SHARE * F.col("all_chars")).groupBy("host").agg(
-        F.max(F.struct(F.length("slot").alias("n"), "slot"))["slot"].alias("slot"))
-    return hosts.join(template, "host", "left").join(slots, "host", "left").select("host", "template", "slot")
+    linked = counted.where(~fixed & F.col("text").isNotNull()).groupBy("host", "path").agg(
+        F.sum("chars").alias("chars"), F.sum("linked").alias("linked")).where(F.col("linked") >= MENU_SHARE * F.col("chars"))
+    menus = linked.groupBy("host").agg(F.collect_list("path").alias("menus"))
+    known = F.when(F.col("all_pages") >= MIN_PAGES, F.coalesce("menus", F.array().cast("array<string>")))
+    return hosts.join(template, "host", "left").join(menus, "host", "left").select("host", "template", known.alias("menus"))
 
 
-def article_text(html: str | None, template: list[int] | None, slot: str | None) -> str:
+def _menus(blocks: list[tuple[str, str, bool, float]]) -> set[str]:
+    """The paths whose text is links on this page."""
+    chars, linked = Counter(), Counter()
+    for path, text, _, share in blocks:
+        chars[path] += len(text)
+        linked[path] += len(text) * share
+    return {path for path in chars if linked[path] >= MENU_SHARE * chars[path]}
+
+
+def article_text(html: str | None, template: list[int] | None, menus: list[str] | None) -> str:
     """The article of one page, its blocks joined by spaces; empty if there is none.
 
     Template text is left out everywhere. Elements that declare an article bound it. Otherwise
-    it is the text of the host's slot, or of the whole page where that slot is missing, less
-    blocks that consist of links. Where most of a declared article is on the host's other pages
+    it is all other text, less links in menus; headings stay, and so do links where nothing
+    else is left. Without the host's ``menus`` the page alone tells them. Where most of a declared article is on the host's other pages
     too, these are versions of one article and not a template: then all of it stays.
     """
     if not html:
@@ -197,25 +204,26 @@ def article_text(html: str | None, template: list[int] | None, slot: str | None)
         whole = " ".join(text for _, text in declared)
         own = " ".join(text for path, text in declared if _key(path, text) not in fixed)
         return own if 2 * len(own) >= len(whole) else whole
-    free = [(path, text) for path, text, _, linked in blocks if linked < 0.5 and _key(path, text) not in fixed]
-    inside = [text for path, text in free if slot and f"{path}/".startswith(f"{slot}/")]
-    return " ".join(inside or [text for _, text in free])
+    listed = _menus(blocks) if menus is None else set(menus)
+    free = [(path, text, linked) for path, text, _, linked in blocks if _key(path, text) not in fixed]
+    own = [text for path, text, linked in free if linked < MENU_SHARE or path not in listed or HEADING.search(path)]
+    return " ".join(own or [text for _, text, _ in free])
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """Main text of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Returns ``page_id``, ``url``, ``text`` (empty for null and empty pages) and ``n_chars``.
-    Pages without a host, and hosts with few pages, have no template: their tags alone
-    decide. Repeated rows give repeated results.
+    Pages without a host, and hosts with few pages, have no template: their own tags and
+    links decide. Repeated rows give repeated results.
     """
     ship_package()
     placed = pages.select("page_id", "url", "html", address_parts(F.col("url"))["host"].alias("host"))
     templates = materialize(deduce_templates(placed), "templates")
 
     @F.pandas_udf("string")
-    def article(html: pd.Series, template: pd.Series, slot: pd.Series) -> pd.Series:
-        return pd.Series([article_text(*row) for row in zip(html, template, slot, strict=True)], dtype="object")
+    def article(html: pd.Series, template: pd.Series, menus: pd.Series) -> pd.Series:
+        return pd.Series([article_text(*row) for row in zip(html, template, menus, strict=True)], dtype="object")
 
-    found = placed.join(templates, "host", "left").select("page_id", "url", article("html", "template", "slot").alias("text"))
+    found = placed.join(templates, "host", "left").select("page_id", "url", article("html", "template", "menus").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -52,5 +52,16 @@ def test_a_page_under_several_urls_keeps_its_text(spark):
     assert [r.text for r in got] == ["The only story of this host."] * 4
 
 
+def test_an_article_in_several_containers_stays_whole(spark):
+    layout = ('<body><div class="list"><a href=1>Other tale {i}</a></div><div class="first"><h2><a href=2>Heading {i}</a></h2><p>Opening {i}.</p></div>'
+              '<table><tr><td>A long table of figures, number {i}, that holds most of the text of this page by far.</table>'
+              '<div class="second"><p>See <a href=3>the long source {i}</a></p><p>The end of {i}.</p></div>')
+    rows = [(i, f"http://site.com/{i}", layout.format(i=i)) for i in range(5)] + [(5, "http://one.com/", layout.format(i=5))]
+    got = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(6):
+        assert got[i] == (f"Heading {i} Opening {i}. A long table of figures, number {i}, that holds most of the text of this page by far. "
+                          f"See the long source {i} The end of {i}.")
+
+
 def test_no_pages(pages):
     assert extract_articles(pages.limit(0)).count() == 0
