@@ -31,7 +31,7 @@ MENU_SHARE = 0.8
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var".split())
 #: Elements that never hold article text.
-ASIDE = set("head nav footer aside form script style noscript template dialog menu button select textarea iframe object svg canvas audio video".split())
+ASIDE = set("head nav footer aside script style noscript template dialog menu button select textarea iframe object svg canvas audio video".split())
 ARTICLE = {"article", "main"}
 #: The path of a heading.
 HEADING = re.compile(r"/h[1-6](\.[^/]*)?$")
@@ -39,35 +39,47 @@ HEADING = re.compile(r"/h[1-6](\.[^/]*)?$")
 ASIDE_WORDS = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright
  disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted
  recommended related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets""".split())
-ASIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
+ASIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
 #: Such a word says that the element only has the thing beside it, as in ``with-sidebar``.
 BESIDE = {"has", "no", "with", "without"}
+HEADINGS = {f"h{n}" for n in range(1, 7)}
+#: The path of an element with a name that may mark such a thing.
+NAMED = rf"[.]({'|'.join(sorted(ASIDE_WORDS))})([.][^/]*)?$"
 
 
 class Page(HTMLParser):
     """Reads a page into ``blocks`` of text and ``opened`` elements, in page order.
 
-    A block is (path, text, in an article, share of it in links). Text in elements that never
-    hold articles is left out. Missing end tags are made up for as browsers do for paragraphs
+    A block is (path, text, in an article, share of it in links, names). Text in elements that
+    never hold articles is left out, and so are forms, unless the page has most of its text in
+    one. Inside an article a class or id alone is no proof: ``names`` lists the places in
+    ``named`` of the elements around the block that have a telling one. Missing end tags are made up for as browsers do for paragraphs
     and list items; inline elements neither end a block nor put a space into it.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, bool, float]] = []
+        self.blocks: list[tuple[str, str, bool, float, tuple[int, ...]]] = []
+        self.forms: list[int] = []  # how many forms are around each block
         self.opened: list[str] = []
-        self.stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, left out, in an article
+        self.named: list[tuple[str, bool]] = []  # path, whether the name has no other words
+        # tag, path, left out, in an article, names, forms
+        self.stack: list[tuple[str, str, bool, bool, tuple[int, ...], int]] = [("", "", False, False, (), 0)]
         self.text: list[str] = []
         self.links, self.linked = 0, 0
         self.feed(html)
         self.close()
         self.end_block()
+        inside = sum(len(block[1]) for block, forms in zip(self.blocks, self.forms, strict=True) if forms == 1)
+        most = 2 * inside > sum(len(block[1]) for block in self.blocks)
+        self.blocks = [block for block, forms in zip(self.blocks, self.forms, strict=True) if forms <= most]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        _, path, aside, article = self.stack[-1]
+        _, path, aside, article, names, forms = self.stack[-1]
         if text and not aside:
-            self.blocks.append((path, text, article, self.linked / len(text.replace(" ", ""))))
+            self.blocks.append((path, text, article, self.linked / len(text.replace(" ", "")), names))
+            self.forms.append(forms)
         self.text, self.linked = [], 0
 
     def leave(self, tag: str, within: set[str]) -> None:
@@ -84,24 +96,29 @@ class Page(HTMLParser):
             self.links += 1
         given = {k: v or "" for k, v in attrs}
         words = re.findall(r"[a-z]+", f"{given.get('class', '')} {given.get('id', '')}".lower())
-        _, path, aside, article = self.stack[-1]
-        marked = (tag in ASIDE or (tag == "header" and not article) or given.get("role", "").lower() in ASIDE_ROLES or "hidden" in given
-                  or (tag not in ARTICLE | {"html", "body"} and bool(ASIDE_WORDS & set(words)) and not BESIDE & set(words)))
+        article = self.stack[-1][3]
+        role = given.get("role", "").lower()
+        form = tag == "form" or role == "form"
+        named = tag not in ARTICLE | HEADINGS | {"html", "body", "form", "header"} and bool(ASIDE_WORDS & set(words)) and not BESIDE & set(words)
+        marked = (tag in ASIDE or (tag == "header" and not article) or role in ASIDE_ROLES or "hidden" in given or (named and not article))
         if tag in VOID:
             self.text.append(" ")
             return
-        if tag in INLINE and not marked:
+        if tag in INLINE and not (marked or named or form):
             return
         self.end_block()
         if tag not in INLINE:
             self.leave("p", {"div", "article", "main", "section", "td", "li", "blockquote"})
         if tag == "li":
             self.leave("li", {"ul", "ol", "menu"})
-        _, path, aside, article = self.stack[-1]
+        _, path, aside, article, names, forms = self.stack[-1]
         if tag == "body":
             aside = False
-        path = path if tag in ("p", *INLINE) else f"{path}/{'.'.join([tag, *words])}"
-        self.stack.append((tag, path, aside or marked, article or tag in ARTICLE))
+        path = path if tag in ("p", *INLINE) and not named else f"{path}/{'.'.join([tag, *words])}"
+        if named and article:
+            names = (*names, len(self.named))
+            self.named.append((path, set(words) <= ASIDE_WORDS))
+        self.stack.append((tag, path, aside or marked, article or tag in ARTICLE, names, forms + form))
         self.opened.append(path)
 
     def handle_endtag(self, tag: str) -> None:
@@ -136,7 +153,7 @@ def _tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             tags = Counter(page.opened)
             rows += [(host, name, path, None, n, place, 0, 0.0) for place, (path, n) in enumerate(tags.items())]
             keys = Counter(_key(path, text) for path, text, *_ in page.blocks)
-            seen = {_key(path, text): (path, place, len(text), len(text) * linked) for place, (path, text, _, linked) in enumerate(page.blocks)}
+            seen = {_key(path, text): (path, place, len(text), len(text) * linked) for place, (path, text, _, linked, _) in enumerate(page.blocks)}
             rows += [(host, name, path, key, keys[key], *found) for key, (path, *found) in seen.items()]
         names = ["host", "page", "path", "text", "times", "place", "chars", "linked"]
         out = pd.DataFrame(dict(zip(names, map(list, zip(*rows, strict=True)), strict=True)), dtype="object")
@@ -145,7 +162,8 @@ def _tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """One row per host of ``pages`` (``host``, ``html``): ``template``, the keys of its fixed text
-    blocks, and ``menus``, the paths whose varying text is links. Hosts of few pages have neither.
+    blocks, ``menus``, the paths whose varying text is links, and ``asides``, the paths of elements
+    that have a telling name and a fixed place. Hosts of few pages have none of them.
 
     Occurrence vectors are summed up as hashes of (page, times), so that no task ever holds the
     pages of a host. A class is valid if it has a tag and if ordering its tokens by their first
@@ -174,20 +192,42 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     linked = counted.where(~fixed & F.col("text").isNotNull()).groupBy("host", "path").agg(
         F.sum("chars").alias("chars"), F.sum("linked").alias("linked")).where(F.col("linked") >= MENU_SHARE * F.col("chars"))
     menus = linked.groupBy("host").agg(F.collect_list("path").alias("menus"))
-    known = F.when(F.col("all_pages") >= MIN_PAGES, F.coalesce("menus", F.array().cast("array<string>")))
-    return hosts.join(template, "host", "left").join(menus, "host", "left").select("host", "template", known.alias("menus"))
+    asides = counted.where(fixed & F.col("text").isNull() & F.col("path").rlike(NAMED)).groupBy("host").agg(
+        F.collect_list("path").alias("asides"))
 
+    def known(paths: str) -> Column:
+        return F.when(F.col("all_pages") >= MIN_PAGES, F.coalesce(paths, F.array().cast("array<string>"))).alias(paths)
 
-def _menus(blocks: list[tuple[str, str, bool, float]]) -> set[str]:
+    return hosts.join(template, "host", "left").join(menus, "host", "left").join(asides, "host", "left").select(
+        "host", "template", known("menus"), known("asides"))
+
+
+def _asides(page: Page, asides: list[str] | None) -> set[int]:
+    """The places in ``page.named`` of the elements that are what their name says.
+
+    Their links prove it, or their fixed place on the host; without the host's ``asides``, a
+    name of telling words only has to do.
+    """
+    chars, linked = Counter(), Counter()
+    for _, text, _, share, names in page.blocks:
+        for name in names:
+            chars[name] += len(text)
+            linked[name] += len(text) * share
+    fixed = None if asides is None else set(asides)
+    return {name for name in chars if 2 * linked[name] >= chars[name]
+            or (page.named[name][1] and (fixed is None or page.named[name][0] in fixed))}
+
+
+def _menus(blocks: list[tuple[str, str, bool, float, tuple[int, ...]]]) -> set[str]:
     """The paths whose text is links on this page."""
     chars, linked = Counter(), Counter()
-    for path, text, _, share in blocks:
+    for path, text, _, share, _ in blocks:
         chars[path] += len(text)
         linked[path] += len(text) * share
     return {path for path in chars if linked[path] >= MENU_SHARE * chars[path]}
 
 
-def article_text(html: str | None, template: list[int] | None, menus: list[str] | None) -> str:
+def article_text(html: str | None, template: list[int] | None, menus: list[str] | None, asides: list[str] | None = None) -> str:
     """The article of one page, its blocks joined by spaces; empty if there is none.
 
     Template text is left out everywhere. Elements that declare an article bound it. Otherwise
@@ -197,15 +237,17 @@ def article_text(html: str | None, template: list[int] | None, menus: list[str]
     """
     if not html:
         return ""
-    blocks = Page(html).blocks
+    page = Page(html)
+    left_out = _asides(page, asides) if page.named else set()
+    blocks = [block for block in page.blocks if left_out.isdisjoint(block[4])]
     fixed = set() if template is None else set(template)
-    declared = [(path, text) for path, text, article, _ in blocks if article]
+    declared = [(path, text) for path, text, article, *_ in blocks if article]
     if declared:
         whole = " ".join(text for _, text in declared)
         own = " ".join(text for path, text in declared if _key(path, text) not in fixed)
         return own if 2 * len(own) >= len(whole) else whole
     listed = _menus(blocks) if menus is None else set(menus)
-    free = [(path, text, linked) for path, text, _, linked in blocks if _key(path, text) not in fixed]
+    free = [(path, text, linked) for path, text, _, linked, _ in blocks if _key(path, text) not in fixed]
     own = [text for path, text, linked in free if linked < MENU_SHARE or path not in listed or HEADING.search(path)]
     return " ".join(own or [text for _, text, _ in free])
 
@@ -222,8 +264,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     templates = materialize(deduce_templates(placed), "templates")
 
     @F.pandas_udf("string")
-    def article(html: pd.Series, template: pd.Series, menus: pd.Series) -> pd.Series:
-        return pd.Series([article_text(*row) for row in zip(html, template, menus, strict=True)], dtype="object")
+    def article(html: pd.Series, template: pd.Series, menus: pd.Series, asides: pd.Series) -> pd.Series:
+        return pd.Series([article_text(*row) for row in zip(html, template, menus, asides, strict=True)], dtype="object")
 
-    found = placed.join(templates, "host", "left").select("page_id", "url", article("html", "template", "menus").alias("text"))
+    found = placed.join(templates, "host", "left").select("page_id", "url", article("html", "template", "menus", "asides").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))

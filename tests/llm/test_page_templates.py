@@ -16,6 +16,20 @@ def test_declared_article_without_what_surrounds_it():
     assert [article_text(h, None, None) for h in (None, "", "<p>", "plain &lt;text", "<nav>x</nav>")] == ["", "", "", "plain <text", ""]
 
 
+def test_a_telling_name_alone_does_not_drop_article_text():
+    html = """<article><header class="header"><div class="entry-header"><h1 id="search">Title</h1></div></header><h2 id="related-work">Related work</h2>
+    <section id="search-algorithms"><p>Trees.</section><div class="related-posts"><a href=x>Another post</a></div><div class="comments">Prose.</div></article>"""
+    assert article_text(html, None, None) == "Title Related work Trees."
+    assert article_text(html, None, [], []) == "Title Related work Trees. Prose."
+    assert article_text(html, None, [], ["/article/div.comments"]) == "Title Related work Trees."
+
+
+def test_a_form_around_the_page_is_no_form_to_fill_in():
+    page = "<body><form><div><p>The whole text of this page.</p><form>Search</form></div></form>"
+    assert article_text(page, None, None) == "The whole text of this page."
+    assert article_text("<body><p>The text of this page.</p><form>Search</form>", None, None) == "The text of this page."
+
+
 @pytest.fixture
 def pages(spark):
     """A host without article tags: fixed wording around a text of its own on each page."""
