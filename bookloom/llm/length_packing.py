@@ -33,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sizes = [len(shared.value.encode(text)) // 4 for text in frame["text"]]
+            sizes = [len(ids) // 4 for ids in shared.value.encode_each(frame["text"])]
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "n_tokens": sizes})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(count, "doc_id long, n_tokens long")

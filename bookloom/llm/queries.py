@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookloom.llm import (
-    exact_copies, host_rules, length_packing, line_chunks, page_templates, piece_encoding, quality_model,
+    exact_copies, fit_packing, host_rules, length_packing, line_chunks, page_templates, piece_encoding, quality_model,
     sequence_files, simhash_groups, url_verdicts)
 from bookloom.llm.frames import read_table
 from bookloom.session import materialize
@@ -81,3 +81,9 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     prints = materialize(docs.select("doc_id", simhash_groups.simhash(F.col("text")).alias("fingerprint")), "prints")
     groups = simhash_groups.duplicate_groups(prints)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def fitted_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Training sequence and place of every piece of every document, with as few sequences as possible."""
+    pieces = materialize(fit_packing.cut_documents(read_table(spark, tables, "documents"), vocabulary("word_bpe_49k.json")), "pieces")
+    return fit_packing.fit_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

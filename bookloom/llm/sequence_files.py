@@ -121,9 +121,9 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, folder: str, end_id: i
         for frame in frames:
             writer = writer or SequenceWriter(path, length, dtype)
             firsts = []
-            for text in frame["text"]:
+            for ids in encoder.encode_each(frame["text"]):
                 firsts.append(writer.written)
-                writer.append(np.frombuffer(encoder.encode(text), "<u4"))
+                writer.append(np.frombuffer(ids, "<u4"))
                 writer.append(end)
             sizes = np.diff([*firsts, writer.written])
             yield pd.DataFrame({"path": path, "doc_id": frame["doc_id"].astype("Int64"), "first": firsts, "n_tokens": sizes})

@@ -1,25 +1,38 @@
-"""Token ids of whole texts by a byte-level BPE file of the tokenizers library."""
+"""Token ids of whole texts by a byte-pair file of the tokenizers library."""
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered by one worker process, about 250 MB at most. Beyond that, new words are encoded each time.
+#: Pieces remembered by one worker process, about 250 MB at most. Beyond that, new ones are encoded each time.
 REMEMBERED = 1_000_000
-#: A blank after other white space belongs to what comes before it, so words can't stand alone.
-BLANK_RUN = re.compile(r"\s ")
+#: Characters of the texts that are encoded together.
+GROUP = 2_000_000
+#: White space as the vocabularies' own patterns understand it.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A word with the blank before it, or white space that belongs to no word.
+SPACED = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+WORD = re.compile(f"[^{SPACE}]+")
+#: Python takes these for white space too.
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
+
+
+def words(text: str) -> list[str]:
+    return WORD.findall(text) if SEPARATORS.search(text) else text.split()
 
 
 class TextEncoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts piece by piece, each distinct piece once.
 
-    The vocabulary never joins a blank to the character before it unless both are white
-    space, so a text without such runs is the sum of its words, each with the blank before
-    it. Other texts are encoded whole.
+    Vocabularies never join characters across white space, except for the one blank before a
+    word, which a byte-level vocabulary keeps and one with word ends drops. So a text's ids
+    are those of its pieces, one after the other.
     """
 
     def __init__(self, tokenizer: str):
@@ -29,30 +42,68 @@ class TextEncoder:
         self.source = tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
+        keeps_space = self._ids("a b c") != self._ids("a\nb\nc")
+        self.pieces = SPACED.findall if keeps_space else words
+        # Something that stands between pieces, keeps them apart and has an id that no piece has.
+        self.mark, self.between = ("\n", "\n") if keeps_space else ("\0", " \0 ")
+        [self.mark_id] = self._ids(self.mark)
 
     def __reduce__(self) -> tuple:
         return TextEncoder, (self.source,)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of the text as unsigned 32-bit numbers; none for null and empty texts."""
-        if not text:
-            return b""
-        if BLANK_RUN.search(text):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
+    def _encode(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece. One call for all of them costs half of what a call for each does."""
+        alone = [p for p in pieces if self.mark in p or p.isspace()]
+        found = {p: np.array(self._ids(p), "<u4").tobytes() for p in alone}
+        joined = [p for p in pieces if p not in found]
+        if joined:
+            ids = np.array(self._ids(self.between.join(joined)), "<u4")
+            stops = [*(np.flatnonzero(ids == self.mark_id) * 4).tolist(), len(ids) * 4]
+            data, start = ids.tobytes(), 0
+            for piece, stop in zip(joined, stops, strict=True):
+                found[piece] = data[start:stop]
+                start = stop + 4
+        return found
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
         known = self.known
-        try:
-            rest = b"".join(map(known.__getitem__, words))
-        except KeyError:
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            found = dict(zip(new, self._encode([" " + w for w in new]), strict=True))
-            rest = b"".join([known.get(w) or found[w] for w in words])
+        cut = [self.pieces(text) for text in texts]
+        new = list(set(chain.from_iterable(cut)).difference(known))
+        if new:
+            found = self._encode(new)
             if len(known) < REMEMBERED:
                 known.update(found)
-        return (self._encode([first])[0] if first else b"") + rest
+            else:
+                known = _Both(known, found)
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+
+    def encode_each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Ids of each text as unsigned 32-bit numbers; none for null and empty texts."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size > GROUP:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def encode(self, text: str | None) -> bytes:
+        return next(self.encode_each([text]))
+
+
+class _Both:
+    """Looks a piece up in the remembered ones, then in those of this call."""
+
+    def __init__(self, known: dict[str, bytes], found: dict[str, bytes]):
+        self.known, self.found = known, found
+
+    def __getitem__(self, piece: str) -> bytes:
+        ids = self.known.get(piece)
+        return self.found[piece] if ids is None else ids
 
 
 def read_tokenizer(path: str) -> str:
