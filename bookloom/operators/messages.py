@@ -167,6 +167,12 @@ def delivered_at(message_id: Column) -> Column:
     return F.timestamp_millis(F.shiftright(message_id, 22) + epoch_ms)
 
 
+def delivery_day(message_id: Column) -> Column:
+    """UTC date of a message's delivery."""
+    days = F.floor(F.shiftright(message_id, 22) / F.lit(86_400_000)).cast("int")
+    return F.date_add(F.lit("2026-01-01").cast("date"), days)
+
+
 def late_messages(raw: DataFrame, threshold_seconds: float = 600.0) -> DataFrame:
     """Distinct messages delivered more than ``threshold_seconds`` after publication."""
     delivered = delivered_at(F.col("message_id"))

@@ -88,26 +88,38 @@ def _status_writes_direct(ev: DataFrame) -> DataFrame:
                      status.alias("status"), "message_id", "book_id", "published_at")
 
 
-def book_completions(ev: DataFrame) -> DataFrame:
-    """Events after which a book is complete.
-
-    cause ``count``: an ``update_chapter_status`` ``completed`` after which the
-    completed counter equals the chapter total; cause ``empty_set``: a
-    ``remove_chapter`` after which the book's chapter set is empty. One row per
-    delivered copy that completes the book, as a ``times`` weight (see
-    :func:`expand_times`). ``unfinished`` counts the book's member chapters whose
-    status is not ``completed`` just after the event; chapter ids are taken to
-    belong to one book, as the per-book progress view assumes.
+def count_chapters(ev: DataFrame, earlier: DataFrame | None = None, totals: DataFrame | None = None) -> DataFrame:
+    """Chapter events with their book's counters and set size just after each.
+
+    Adds ``total``, ``completed``, ``size`` (chapters in the set) and ``unfinished`` (those of
+    them whose status isn't ``completed``). For events that continue a log, ``earlier`` lists
+    the chapters they name that were in a set before (``book_id``, ``chapter_id`` and the
+    ``message_id`` that added them), and ``totals`` has each book's stored ``total_chapters``,
+    ``completed_chapters`` and ``open_chapters``; ``unfinished`` then covers these events only.
     """
     op = F.col("operation")
-    ev2 = add_member_deltas(ev.filter(op.isin("add_chapter", "remove_chapter", "update_chapter_status")))
+    ops = ev.filter(op.isin("add_chapter", "remove_chapter", "update_chapter_status"))
+    if earlier is not None:
+        added = earlier.withColumns({"operation": F.lit("add_chapter"), "copies": F.lit(0).cast("long")})
+        ops = ops.unionByName(added, allowMissingColumns=True)
     is_done = (op == "update_chapter_status") & (F.col("status") == "completed")
     scanned = running_sums(
-        ev2, ["book_id"], "message_id",
+        add_member_deltas(ops).filter(F.col("copies") > 0), ["book_id"], "message_id",
         {"total": F.when(op == "add_chapter", F.col("copies")).otherwise(0),
          "completed": F.when(is_done, F.col("copies")).otherwise(0),
          "size": F.col("d_chapter_size"),
          "unfinished": F.col("d_chapter_open")})
+    if totals is None:
+        return scanned
+    stored = {"total": "total_chapters", "completed": "completed_chapters", "size": "open_chapters"}
+    scanned = scanned.join(totals.select("book_id", *stored.values()), "book_id", "left")
+    return scanned.withColumns({k: F.col(k) + F.coalesce(F.col(v), F.lit(0)) for k, v in stored.items()}).drop(*stored.values())
+
+
+def completions_of(scanned: DataFrame) -> DataFrame:
+    """The events of :func:`count_chapters` that complete their book; see :func:`book_completions`."""
+    op = F.col("operation")
+    is_done = (op == "update_chapter_status") & (F.col("status") == "completed")
     by_count = (scanned
                 .filter(is_done
                         & (F.col("completed") - F.col("copies") < F.col("total"))
@@ -125,6 +137,20 @@ def book_completions(ev: DataFrame) -> DataFrame:
     return by_count.unionByName(by_empty)
 
 
+def book_completions(ev: DataFrame) -> DataFrame:
+    """Events after which a book is complete.
+
+    cause ``count``: an ``update_chapter_status`` ``completed`` after which the
+    completed counter equals the chapter total; cause ``empty_set``: a
+    ``remove_chapter`` after which the book's chapter set is empty. One row per
+    delivered copy that completes the book, as a ``times`` weight (see
+    :func:`expand_times`). ``unfinished`` counts the book's member chapters whose
+    status is not ``completed`` just after the event; chapter ids are taken to
+    belong to one book, as the per-book progress view assumes.
+    """
+    return completions_of(count_chapters(ev))
+
+
 def expand_times(df: DataFrame) -> DataFrame:
     """Repeat each row ``times`` times (one row per delivered copy) and drop the weight."""
     return (df.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("times"))))

@@ -6,11 +6,17 @@ lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookloom.operators import messages, reports, tracking
+from bookloom.operators import daily, messages, reports, tracking
+from bookloom.session import scratch_path
 from bookloom.sources import read_table
+from bookloom.sources.versions import RunStore
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -274,3 +280,31 @@ def tracker_state_from_events(spark: SparkSession, events_path: str) -> reports.
               .select("message_id", "published_at", "operation", "book_id", "chapter_id",
                       "chapter_title", "chunk_index", "status"))
     return reports.TrackerState(events)
+
+
+def record_days(log: DataFrame, store: RunStore, until: dt.date | None = None, days_per_run: int = 7) -> None:
+    """Bring the stored tracker state up to date with the message log, day by day.
+
+    Days that are stored already are left alone, so a second call changes nothing. All others up
+    to ``until`` (by default the log's last) are worked off in order, up to ``days_per_run`` at a
+    time; each run reads its own days' messages and the state that earlier runs stored. Call it
+    only for days that are over: what is delivered later belongs to a later day.
+    """
+    day = messages.delivery_day(F.col("message_id"))
+    tracker = log.filter(F.col("queue") == "tracker")
+    known = max((r.label for r in store.runs()), default="")
+    found = sorted(str(r.day) for r in tracker.select(day.alias("day")).distinct().collect())
+    for days in batched((d for d in found if d > known and (until is None or d <= str(until))), days_per_run):
+        events = messages.valid_tracker_events(tracker.filter(day.between(F.lit(days[0]), F.lit(days[-1]))))
+        store.add(days[-1], daily.advance(events, store.read("sets"), store.read("books")))
+
+
+def daily_book_progress(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Progress of every active book at the end of each day.
+
+    ``folder`` keeps the tracker state between calls; a later call adds the new days.
+    """
+    store = RunStore(spark, folder or scratch_path(spark, f"tracker-days-{uuid.uuid4().hex}"), daily.SCHEMAS)
+    record_days(_raw(spark, root), store)
+    return store.read("books").filter("active").select(
+        "day", "book_id", "status", "total_chapters", "completed_chapters", "open_chapters", "pending_chunks")
