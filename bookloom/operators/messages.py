@@ -54,6 +54,7 @@ JOB_NEEDS = {
     "split": ["book_id"],
     "chunk": ["book_id", "chapter_id"],
     "speech": ["book_id", "chapter_id", "chunk_index"],
+    "stitch": ["book_id", "chapter_id"],
 }
 
 EVENT_COLUMNS = ["message_id", "queue", "published_at", "operation", "book_id", "chapter_id",

@@ -14,6 +14,7 @@ from bookloom.plans import tracker
 from bookloom.session import materialize, scratch_path
 from bookloom.sources import objects as layout
 from bookloom.sources import read_table
+from bookloom.sources.store import write_objects, write_results
 
 
 @dataclass
@@ -60,9 +61,7 @@ def run_pipeline(uploads: DataFrame, backend: speech.SpeechBackend, work_dir: st
                      .select("book_id", "chapter_id", "chapter_index", F.col("n_chunks").cast("int"),
                              F.col("audio"), F.octet_length("audio").cast("long").alias("n_bytes")))
     accepted = admissions.filter("accepted").select("book_id")
-    # A book that can't be read, or has nothing to narrate, would otherwise stay in progress forever.
-    failures = accepted.join(chapters, "book_id", "left_anti").union(
-        admissions.filter("reject_check = 'invalid_epub'").select("book_id"))
+    failures = books.failed_books(admissions, chapters)
     events = lifecycle.emit_lifecycle_events(accepted, chapters, chunk_rows, chunk_audio, failures)
     return AudiobookRun(admissions, chapters, chunk_rows, chunk_audio, chapter_audio, events)
 
@@ -77,11 +76,6 @@ def build_audiobooks(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root).chapter_audio
 
 
-def emit_lifecycle_events(spark: SparkSession, root: str) -> DataFrame:
-    """Lifecycle messages of a pipeline run over the uploads, in replay order."""
-    return _run(spark, root).events
-
-
 def export_audiobooks(spark: SparkSession, root: str) -> DataFrame:
     """Export plan of every listed chapter: safe file name and whether its audio exists."""
     listing = tracker.list_book_chapters(spark, root)
@@ -93,7 +87,6 @@ def export_audiobooks(spark: SparkSession, root: str) -> DataFrame:
 def export_files(plan: DataFrame, audio_objects: DataFrame, out_root: str) -> DataFrame:
     """Write each found chapter audio to ``{out_root}/{book_id}/{file_name}``; return the
     chapters without audio, which are reported and skipped."""
-    from bookloom.sources.store import write_objects
     found = (plan.filter("has_audio")
              .join(layout.chapter_audio_objects(audio_objects).select("book_id", "chapter_id", "content"),
                    ["book_id", "chapter_id"])
@@ -117,22 +110,13 @@ def narrate_library(uploads: DataFrame, backend: speech.SpeechBackend, store_roo
     Payloads are written by the executors; speech is called once (its output is a
     stage table under ``tables_root``).
     """
-    from bookloom.sources.store import write_objects
     run = run_pipeline(uploads, backend, f"{tables_root}/speech", max_bytes)
     admissions = run.admissions.select("book_id", "accepted", "reject_check", "reject_reason")
     admissions.filter(~F.col("accepted")).write.mode("overwrite").parquet(f"{tables_root}/quarantine_uploads")
-    accepted = uploads.join(admissions.filter("accepted").select("book_id"), "book_id", "left_semi")
-    write_objects(accepted.select(F.format_string("%s/books/%s.epub", "book_id", "book_id").alias("path"),
-                                  "content"), store_root)
-    write_objects(run.chapters.select(F.format_string("%s/chapters/%s.txt", "book_id", "chapter_id").alias("path"),
-                                      F.encode("text", "UTF-8").alias("content")), store_root)
-    write_objects(run.chunks.select(F.format_string("%s/chunks/%s/chunk_%d.txt", "book_id", "chapter_id",
-                                                    "chunk_index").alias("path"),
-                                    F.encode("text", "UTF-8").alias("content")), store_root)
-    write_objects(run.chunk_audio.filter(F.col("error").isNull()).select(
-        F.format_string("%s/chunks/%s/audio/chunk_%d.mp3", "book_id", "chapter_id", "chunk_index").alias("path"),
-        F.col("audio").alias("content")), store_root)
-    write_objects(run.chapter_audio.select(F.format_string("%s/audio/%s.mp3", "book_id", "chapter_id").alias("path"),
-                                           F.col("audio").alias("content")), store_root)
+    write_results("books", uploads.join(admissions.filter("accepted"), "book_id", "left_semi"), store_root)
+    write_results("chapters", run.chapters, store_root)
+    write_results("chunks", run.chunks, store_root)
+    write_results("chunk_audio", run.chunk_audio, store_root)
+    write_results("chapter_audio", run.chapter_audio, store_root)
     run.events.write.mode("overwrite").parquet(f"{tables_root}/lifecycle_messages")
     return run

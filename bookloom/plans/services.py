@@ -1,12 +1,12 @@
 """Stage jobs over the object store, one per step of the narration chain.
 
 Each job reads what the previous step stored, writes its own objects to the store
-layout, puts rejected input in a quarantine table, and appends the messages it
-would send (tracker events and the next step's jobs) to a messages table:
+layout, and then, in one commit, its tables and the messages it sends (tracker
+events and the next step's jobs):
 
 * ``admit_job``  uploads -> ``{book}/books/{book}.epub``; add_book, split jobs
 * ``split_job``  stored books -> ``{book}/chapters/{chapter}.txt``; book in progress,
-  add_chapter, chunk jobs; unreadable books are reported failed
+  add_chapter, chunk jobs; unreadable books and books without chapters are reported failed
 * ``chunk_job``  chapter texts -> ``{book}/chunks/{chapter}/chunk_{i}.txt``; chapter in
   progress, add_chunk, speech jobs; texts that are not UTF-8 are quarantined
 * ``speech_job`` chunk texts -> ``.../audio/chunk_{i}.mp3``; chunk in progress, then
@@ -14,139 +14,183 @@ would send (tracker events and the next step's jobs) to a messages table:
 * ``stitch_job`` chapters whose chunks all have audio -> ``{book}/audio/{chapter}.mp3``;
   chapter completed
 
-Messages carry an ``order`` column (stage, chapter, chunk, step) that places them
-in a replayable order within each book; the queue assigns delivery ids.
+A job works on all that is stored, or on what ``asked`` names (rows with the ids that its
+queue needs). Run again, after a failure or in full, it adds no row and no message twice.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookloom.functions.text import decode_utf8
-from bookloom.operators import audio, books, chunks, speech
-from bookloom.session import materialize
+from bookloom.operators import audio, books, chunks, inventory, speech
+from bookloom.operators.lifecycle import announce, announce_all
+from bookloom.session import materialize, scratch_path
 from bookloom.sources import objects as layout
-from bookloom.sources.store import write_objects
-
-STAGES = {"admit": 1, "split": 2, "chunk": 3, "speech": 4, "stitch": 5}
-
-
-def _message(stage: str, queue: str, step: int, operation: str | None = None,
-             status: str | None = None, chapter: bool = False, chunk: bool = False,
-             title: bool = False) -> Column:
-    fields = []
-    if operation:
-        fields.append(F.lit(operation).alias("operation"))
-    fields.append(F.col("book_id").alias("book_uuid"))
-    if chapter:
-        fields.append(F.col("chapter_id").alias("chapter_uuid"))
-    if title:
-        fields.append(F.col("title").alias("chapter_title"))
-    if chunk:
-        fields.append(F.col("chunk_index").alias("chunk_index"))
-    if status:
-        fields.append(F.lit(status).alias("status"))
-    order = F.struct(F.lit(STAGES[stage]).alias("stage"),
-                     (F.col("chapter_id") if chapter else F.lit("")).alias("chapter_id"),
-                     (F.col("chunk_index") if chunk else F.lit(0)).alias("chunk_index"),
-                     F.lit(step).alias("step"))
-    return F.struct(F.col("book_id").alias("book_id"), F.lit(queue).alias("queue"),
-                    F.to_json(F.struct(*fields)).alias("body"), order.alias("order"))
-
-
-def _append_messages(rows: DataFrame, messages: list[Column], tables_root: str) -> None:
-    rows.select(F.explode(F.array(*messages)).alias("m")).select("m.*") \
-        .write.mode("append").parquet(f"{tables_root}/messages")
-
-
-def admit_job(uploads: DataFrame, store_root: str, tables_root: str) -> DataFrame:
+from bookloom.sources import read_table
+from bookloom.sources.store import write_results
+from bookloom.sources.versions import RunStore
+
+BOOK, CHAPTER, CHUNK = inventory.CHAPTER[:1], inventory.CHAPTER, inventory.CHUNK
+#: Tables that the jobs keep, and the columns that name a row in each.
+SCHEMAS = {
+    "messages": "book_id string, seq long, queue string, body string",
+    "quarantine_uploads": "book_id string, reject_check string, reject_reason string",
+    "failed_books": "book_id string, error string",
+    "quarantine_texts": "path string",
+    "chunks": "book_id string, chapter_id string, chunk_index int, text string",
+}
+KEYS = {"messages": ["book_id", "queue", "body"], "quarantine_uploads": BOOK, "failed_books": BOOK, "quarantine_texts": ["path"], "chunks": CHUNK}
+
+
+def job_tables(spark: SparkSession, folder: str) -> RunStore:
+    return RunStore(spark, folder, SCHEMAS)
+
+
+def publish(store: RunStore, tables: dict[str, DataFrame]) -> None:
+    """Commit the rows that no earlier run has committed."""
+    store.add(uuid.uuid4().hex, {
+        name: rows.dropDuplicates(KEYS[name]).join(store.read(name).select(KEYS[name]), KEYS[name], "left_anti")
+        for name, rows in tables.items()})
+
+
+def _asked(rows: DataFrame, asked: DataFrame | None, key: list[str]) -> DataFrame:
+    return rows if asked is None else rows.join(asked.select(key), key, "left_semi")
+
+
+def admit_job(uploads: DataFrame, store_root: str, tables: RunStore) -> DataFrame:
     """Admit uploads: store accepted EPUBs, quarantine the rest, announce and enqueue."""
     outcome = materialize(books.admit_uploads(uploads), "admissions")
-    outcome.filter(~F.col("accepted")).write.mode("append").parquet(f"{tables_root}/quarantine_uploads")
-    accepted = uploads.join(outcome.filter("accepted").select("book_id"), "book_id", "left_semi")
-    write_objects(accepted.select(F.format_string("%s/books/%s.epub", "book_id", "book_id").alias("path"),
-                                  "content"), store_root)
-    _append_messages(outcome.filter("accepted"),
-                     [_message("admit", "tracker", 1, "add_book"), _message("admit", "split", 2)], tables_root)
+    write_results("books", uploads.join(outcome.filter("accepted"), "book_id", "left_semi"), store_root)
+    publish(tables, {"quarantine_uploads": outcome.filter("NOT accepted"), "messages": announce("accepted", outcome.filter("accepted"))})
     return outcome
 
 
-def split_job(spark: SparkSession, store_root: str, tables_root: str) -> DataFrame:
-    """Split every stored book into chapter texts; report unreadable books as failed."""
-    stored = layout.read_upload_files(spark, store_root).filter(F.col("path").rlike(r"^[^/]+/books/"))
+def split_job(spark: SparkSession, store_root: str, tables: RunStore, asked: DataFrame | None = None) -> DataFrame:
+    """Split stored books into chapter texts; report those that give none as failed."""
+    stored = _asked(layout.read_upload_files(spark, store_root).filter(F.col("path").rlike(r"^[^/]+/books/")), asked, BOOK)
     scanned = materialize(books.scan_uploads(stored), "archive-scan")
     chapters = materialize(
         books.number_chapters(books.filter_content(books.documents_of_scan(scanned))).drop("item_index"), "chapters")
-    failed = books.admissions_of_scan(scanned).filter(~F.col("accepted"))
-    write_objects(chapters.select(F.format_string("%s/chapters/%s.txt", "book_id", "chapter_id").alias("path"),
-                                  F.encode("text", "UTF-8").alias("content")), store_root)
-    _append_messages(stored.select("book_id"),
-                     [_message("split", "tracker", 0, "update_book_status", "in_progress")], tables_root)
-    _append_messages(chapters, [_message("split", "tracker", 1, "add_chapter", chapter=True, title=True),
-                                _message("split", "chunk", 2, chapter=True)], tables_root)
-    _append_messages(failed, [_message("split", "tracker", 9, "update_book_status", "failed")], tables_root)
-    failed.write.mode("append").parquet(f"{tables_root}/failed_books")
+    failed = books.failed_books(books.admissions_of_scan(scanned), chapters)
+    write_results("chapters", chapters, store_root)
+    publish(tables, {"failed_books": failed, "messages": announce_all(
+        {"opened": scanned.select("book_id").distinct(), "chapters": chapters, "unreadable": failed})})
     return chapters
 
 
-def chunk_job(spark: SparkSession, store_root: str, tables_root: str, max_bytes: int = 5000) -> DataFrame:
-    """Chunk every stored chapter text; quarantine texts that are not valid UTF-8."""
-    objects = layout.chapter_text_objects(layout.scan_text_objects(spark, store_root))
-    decoded = objects.select("book_id", "chapter_id", "path", decode_utf8(F.col("content")).alias("text"))
-    decoded.filter(F.col("text").isNull()).select("path").write.mode("append") \
-        .parquet(f"{tables_root}/quarantine_texts")
-    chunks.chunk_chapters(decoded.filter(F.col("text").isNotNull()), max_bytes).write.mode("overwrite").parquet(
-        f"{tables_root}/chunks")
-    rows = spark.read.parquet(f"{tables_root}/chunks")
-    write_objects(rows.select(F.format_string("%s/chunks/%s/chunk_%d.txt", "book_id", "chapter_id",
-                                              "chunk_index").alias("path"),
-                              F.encode("text", "UTF-8").alias("content")), store_root)
-    _append_messages(decoded.filter(F.col("text").isNotNull()),
-                     [_message("chunk", "tracker", 0, "update_chapter_status", "in_progress", chapter=True)],
-                     tables_root)
-    _append_messages(rows, [_message("chunk", "tracker", 1, "add_chunk", chapter=True, chunk=True),
-                            _message("chunk", "speech", 2, chapter=True, chunk=True)], tables_root)
+def chunk_job(spark: SparkSession, store_root: str, tables: RunStore, asked: DataFrame | None = None, max_bytes: int = 5000) -> DataFrame:
+    """Chunk stored chapter texts; quarantine texts that are not valid UTF-8."""
+    objects = _asked(layout.chapter_text_objects(layout.scan_text_objects(spark, store_root)), asked, CHAPTER)
+    decoded = materialize(objects.select(*CHAPTER, "path", decode_utf8(F.col("content")).alias("text")), "texts")
+    readable = decoded.filter("text IS NOT NULL")
+    rows = materialize(chunks.chunk_chapters(readable, max_bytes), "chunks")
+    write_results("chunks", rows, store_root)
+    publish(tables, {"quarantine_texts": decoded.filter("text IS NULL"), "chunks": rows,
+                     "messages": announce_all({"chunked": readable, "chunks": rows})})
     return rows
 
 
-def speech_job(spark: SparkSession, store_root: str, tables_root: str,
-               backend: speech.SpeechBackend) -> DataFrame:
-    """Speak every chunk of the chunk table that has no audio yet and store the audio.
+def speech_job(spark: SparkSession, store_root: str, tables: RunStore, backend: speech.SpeechBackend,
+               asked: DataFrame | None = None) -> DataFrame:
+    """Speak the chunks of the chunk table that have no audio yet and store the audio.
 
     The table has empty chunks too, which Spark skips when it reads the text files.
     """
-    todo = spark.read.parquet(f"{tables_root}/chunks")
+    todo = _asked(tables.read("chunks").dropDuplicates(CHUNK), asked, CHUNK)
     existing = speech.stored_chunk_keys(layout.scan_audio_segments(spark, store_root))
-    run_path = f"{tables_root}/speech/run={uuid.uuid4().hex}"
-    speech.synthesize_chunks(todo, backend, existing=existing).write.parquet(run_path)
-    spoken = spark.read.parquet(run_path)
-    write_objects(spoken.filter(F.col("error").isNull()).select(
-        F.format_string("%s/chunks/%s/audio/chunk_%d.mp3", "book_id", "chapter_id", "chunk_index").alias("path"),
-        F.col("audio").alias("content")), store_root)
-    ok = spoken.filter(F.col("error").isNull())
-    bad = spoken.filter(F.col("error").isNotNull())
-    _append_messages(spoken, [_message("speech", "tracker", 0, "update_chunk_status", "in_progress",
-                                       chapter=True, chunk=True)], tables_root)
-    _append_messages(ok, [_message("speech", "tracker", 1, "remove_chunk", chapter=True, chunk=True)],
-                     tables_root)
-    _append_messages(bad, [_message("speech", "tracker", 1, "update_chunk_status", "failed",
-                                    chapter=True, chunk=True)], tables_root)
+    spoken = materialize(speech.synthesize_chunks(
+        todo, speech.StoredSpeech(backend, f"{tables.folder}/speech"), existing=existing), "spoken")
+    write_results("chunk_audio", spoken, store_root)
+    publish(tables, {"messages": announce_all(
+        {"asked": spoken, "spoken": spoken.filter("error IS NULL"), "unspoken": spoken.filter("error IS NOT NULL")})})
     return spoken
 
 
-def stitch_job(spark: SparkSession, store_root: str, tables_root: str) -> DataFrame:
-    """Stitch every chapter whose stored chunks all have non-empty audio; mark it completed."""
+def stitch_job(spark: SparkSession, store_root: str, tables: RunStore, asked: DataFrame | None = None) -> DataFrame:
+    """Stitch the chapters whose stored chunks all have non-empty audio; mark them completed."""
     texts = layout.scan_text_objects(spark, store_root)
     sounds = layout.scan_audio_segments(spark, store_root)
-    ready = (audio.chapters_ready_to_stitch(texts, sounds).filter("ready")
-             .select("book_id", "chapter_id"))
-    segments = layout.stitch_segments(sounds).join(ready, ["book_id", "chapter_id"], "left_semi")
+    ready = _asked(audio.chapters_ready_to_stitch(texts, sounds).filter("ready"), asked, CHAPTER)
+    segments = layout.stitch_segments(sounds).join(ready, CHAPTER, "left_semi")
     stitched = materialize(audio.stitch_chapters(segments), "stitched")
-    write_objects(stitched.select(F.format_string("%s/audio/%s.mp3", "book_id", "chapter_id").alias("path"),
-                                  F.col("audio").alias("content")), store_root)
-    _append_messages(stitched, [_message("stitch", "tracker", 1, "update_chapter_status", "completed",
-                                         chapter=True)], tables_root)
+    write_results("chapter_audio", stitched, store_root)
+    publish(tables, {"messages": announce("finished", stitched)})
     return stitched
+
+
+def resume_jobs(uploads: DataFrame, texts: DataFrame, sounds: DataFrame, tables: RunStore) -> DataFrame:
+    """Send the jobs that carry every unfinished book on, and report books without chapters as failed.
+
+    These jobs are sent even if they were before: the stores show that they had no effect.
+    """
+    expected = materialize(inventory.chapters_per_upload(uploads), "expected-chapters")
+    jobs = materialize(inventory.unfinished_jobs(expected, texts, sounds), "unfinished-jobs")
+    wanted = {"split": "accepted", "chunk": "chapters", "speech": "chunks", "stitch": "ready"}
+    sent = announce_all({kind: jobs.filter(F.col("job") == job).withColumn("title", F.lit("")) for job, kind in wanted.items()})
+    failed = announce("unreadable", expected.filter("n_expected = 0"))
+    tables.add(uuid.uuid4().hex, {"messages": sent.filter("queue != 'tracker'").union(failed)})
+    return jobs
+
+
+def _stores(spark: SparkSession, root: str) -> list[DataFrame]:
+    return [read_table(spark, root, name) for name in ("book_uploads", "text_objects", "audio_objects")]
+
+
+def _folder(spark: SparkSession, folder: str | None) -> RunStore:
+    return job_tables(spark, folder or scratch_path(spark, f"jobs-{uuid.uuid4().hex}"))
+
+
+def resume_unfinished_books(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The jobs that carry every unfinished book to finished chapters, worked out from the stores.
+
+    They are also sent as messages, to the table ``messages`` under ``folder``.
+    """
+    return resume_jobs(*_stores(spark, root), _folder(spark, folder))
+
+
+def rebuild_tracker(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Status of every book, chapter and chunk, rebuilt from the stores for a tracker that lost its own.
+
+    Events that bring an empty tracker to these statuses go to the table ``messages`` under ``folder``.
+    """
+    statuses = _stored_statuses(spark, root)
+    _folder(spark, folder).add("rebuilt", {"messages": stored_messages(statuses).filter("queue = 'tracker'")})
+    return statuses.select("entity_type", "entity_id", "book_id", "status")
+
+
+def emit_lifecycle_events(spark: SparkSession, root: str) -> DataFrame:
+    """All messages about the uploads, texts and audio that are stored, in an order that replays to their statuses.
+
+    Unreadable uploads and accepted ones without a chapter are reported as failed.
+    """
+    uploads = read_table(spark, root, "book_uploads")
+    statuses = _stored_statuses(spark, root)
+    chapters = books.split_books(uploads).select("book_id").distinct()
+    return stored_messages(statuses).union(announce("unreadable", books.failed_books(books.admit_uploads(uploads), chapters)))
+
+
+def _stored_statuses(spark: SparkSession, root: str) -> DataFrame:
+    uploads, texts, sounds = _stores(spark, root)
+    return materialize(inventory.stored_statuses(inventory.chapters_per_upload(uploads), texts, sounds), "stored-statuses")
+
+
+def stored_messages(statuses: DataFrame) -> DataFrame:
+    """Jobs and tracker events that led to the ``statuses`` of :func:`inventory.stored_statuses`.
+
+    Titles aren't in the stores, so chapters get the one that listings fall back to.
+    """
+    def of(kind: str, *status: str) -> DataFrame:
+        rows = statuses.filter(F.col("entity_type") == kind)
+        return rows.filter(F.col("status").isin(*status)) if status else rows
+
+    sent = announce_all({
+        "accepted": of("book"), "chapters": of("chapter").withColumn("title", F.concat(F.lit("Chapter "), "chapter_id")),
+        "chunked": of("chapter", "in_progress"), "chunks": of("chunk"), "spoken": of("chunk", "completed"),
+        "finished": of("chapter", "completed")})
+    # Finished chapters complete a book by themselves, too early if more are to come: this is said last.
+    opened = announce("opened", of("book", "in_progress")).withColumn("seq", F.col("seq") + 10 ** 17)
+    return sent.union(opened)

@@ -11,9 +11,25 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bookloom.runtime import ship_package
 
+#: Where results of each kind are stored: key, the columns that fill it, and the column with the payload.
+PLACES = {
+    "books": ("%s/books/%s.epub", ["book_id", "book_id"], "content"),
+    "chapters": ("%s/chapters/%s.txt", ["book_id", "chapter_id"], "text"),
+    "chunks": ("%s/chunks/%s/chunk_%d.txt", ["book_id", "chapter_id", "chunk_index"], "text"),
+    "chunk_audio": ("%s/chunks/%s/audio/chunk_%d.mp3", ["book_id", "chapter_id", "chunk_index"], "audio"),
+    "chapter_audio": ("%s/audio/%s.mp3", ["book_id", "chapter_id"], "audio"),
+}
+
+
+def write_results(kind: str, rows: DataFrame, root: str) -> None:
+    """Write each row's payload to its place in the store; rows without one are left out."""
+    key, columns, payload = PLACES[kind]
+    write_objects(rows.select(F.format_string(key, *columns).alias("path"), F.col(payload).cast("binary").alias("content")), root)
+
 
 def write_objects(df: DataFrame, root: str, key_col: str = "path", content_col: str = "content") -> None:
     """Write ``content_col`` bytes of every row to ``{root}/{key}``."""

@@ -12,6 +12,8 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
+RUNS = "label string, run string, tables array<string>"
+
 
 class RunStore:
     """The tables under ``folder``; ``schemas`` declares each as a DDL string."""
@@ -20,9 +22,9 @@ class RunStore:
         self.spark, self.folder, self.schemas = spark, folder.rstrip("/"), schemas
 
     def runs(self) -> list[Row]:
-        """One row (``label``, ``run``) per committed label: of runs that did the same work, the first by name."""
+        """One row (label, run, tables) per committed label: of runs that did the same work, the first by name."""
         try:
-            found = self.spark.read.schema("label string, run string").parquet(f"{self.folder}/runs").collect()
+            found = self.spark.read.schema(RUNS).parquet(f"{self.folder}/runs").collect()
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -33,7 +35,7 @@ class RunStore:
     def read(self, table: str) -> DataFrame:
         """All committed rows of a table."""
         reader = self.spark.read.schema(self.schemas[table])
-        paths = [f"{self.folder}/{table}/{r.run}" for r in self.runs()]
+        paths = [f"{self.folder}/{table}/{r.run}" for r in self.runs() if table in r.tables]
         return reader.parquet(*paths) if paths else self.spark.createDataFrame([], self.schemas[table])
 
     def add(self, label: str, tables: dict[str, DataFrame]) -> bool:
@@ -44,5 +46,5 @@ class RunStore:
         for name, rows in tables.items():
             columns = [f.name for f in self.spark.createDataFrame([], self.schemas[name]).schema]
             rows.select(columns).write.parquet(f"{self.folder}/{name}/{run}")
-        self.spark.createDataFrame([(label, run)], "label string, run string").coalesce(1).write.mode("append").parquet(f"{self.folder}/runs")
+        self.spark.createDataFrame([(label, run, list(tables))], RUNS).coalesce(1).write.mode("append").parquet(f"{self.folder}/runs")
         return True

@@ -19,12 +19,12 @@ from tests.test_markup_and_archives import SAMPLE, _uploads, make_epub
 
 
 def test_sample_book_end_to_end(spark):
-    uploads = _uploads(spark, [("id123456", "book.epub", "application/epub+zip", make_epub(SAMPLE))])
+    uploads = _uploads(spark, [("sample", "book.epub", "application/epub+zip", make_epub(SAMPLE))])
     run = run_pipeline(uploads, speech.DigestBackend(), tempfile.mkdtemp(prefix="bookloom-run-"))
     assert run.chapters.count() == 2
     events = run.events.collect()
     split_stage = [json.loads(e.body) for e in events
-                   if e.seq // 10 ** 15 == lifecycle.STAGE_SPLIT and e.queue == "tracker"]
+                   if e.seq // 10 ** 15 in (lifecycle.STAGES["opened"], lifecycle.STAGES["chapters"]) and e.queue == "tracker"]
     assert sorted(m["operation"] for m in split_stage) == ["add_chapter", "add_chapter", "update_book_status"]
     assert sum(1 for e in events if e.queue == "chunk") == 2
     replay = run.events.select(F.col("seq").alias("message_id"), "queue",
@@ -130,12 +130,12 @@ def test_library_run_writes_every_stage(spark):
     from bookloom.sources import objects as layout
     store_root = tempfile.mkdtemp(prefix="bookloom-lib-store-")
     tables_root = tempfile.mkdtemp(prefix="bookloom-lib-tables-")
-    uploads = _uploads(spark, [("id123456", "book.epub", "application/epub+zip", make_epub(SAMPLE)),
+    uploads = _uploads(spark, [("sample", "book.epub", "application/epub+zip", make_epub(SAMPLE)),
                                ("bad", "bad.epub", "text/plain", b"x")])
     run = narrate_library(uploads, speech.DigestBackend(), store_root, tables_root)
     quarantined = spark.read.parquet(f"{tables_root}/quarantine_uploads").collect()
     assert [(q.book_id, q.reject_check) for q in quarantined] == [("bad", "not_epub")]
-    assert [b.book_id for b in layout.scan_books(spark, store_root).collect()] == ["id123456"]
+    assert [b.book_id for b in layout.scan_books(spark, store_root).collect()] == ["sample"]
     catalog = layout.text_object_catalog(layout.scan_text_objects(spark, store_root))
     chapter_texts = sorted(r.text for r in catalog.filter(F.col("level") == "chapter").collect())
     assert chapter_texts == sorted(r.text for r in run.chapters.collect())
