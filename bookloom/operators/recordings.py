@@ -49,9 +49,8 @@ def unrecorded_chapters(listing: DataFrame, durations: DataFrame) -> DataFrame:
     return listing.join(durations.where("seconds IS NOT NULL"), ["book_id", "chapter_id"], "left_anti")
 
 
-def audiobook_files(contents: DataFrame, recordings: DataFrame) -> DataFrame:
-    """One object per book (path, content): its tracks joined in order. A book is one value in one task."""
+def audiobook_parts(contents: DataFrame, recordings: DataFrame) -> DataFrame:
+    """The recordings that make up each book's audiobook: path of the audiobook, track, content."""
     audio = layout.chapter_audio_objects(recordings).select("book_id", "chapter_id", "content")
-    joined = F.expr("listagg(content, X'') WITHIN GROUP (ORDER BY track)")
     return (contents.select("book_id", "chapter_id", "track").join(audio, ["book_id", "chapter_id"])
-            .groupBy(F.concat("book_id", F.lit("/audiobook.mp3")).alias("path")).agg(joined.alias("content")))
+            .select(F.concat("book_id", F.lit("/audiobook.mp3")).alias("path"), "track", "content"))

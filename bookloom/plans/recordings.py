@@ -11,7 +11,7 @@ from bookloom.operators import recordings, reports
 from bookloom.plans.tracker import tracker_state
 from bookloom.session import materialize, scratch_path
 from bookloom.sources import read_table
-from bookloom.sources.store import write_objects
+from bookloom.sources.store import write_joined
 
 
 def chapter_audio_durations(spark: SparkSession, root: str) -> DataFrame:
@@ -32,6 +32,6 @@ def bind_audiobooks(spark: SparkSession, root: str, out_root: str | None = None)
     announced = state.rows.where("operation = 'add_chapter'").groupBy("book_id", "chapter_id").agg(
         F.min("message_id").alias("first_id"))
     contents = materialize(recordings.bind_order(listing, durations, announced), "contents")
-    write_objects(recordings.audiobook_files(contents, read_table(spark, root, "chapter_recordings")), out_root)
+    write_joined(recordings.audiobook_parts(contents, read_table(spark, root, "chapter_recordings")), out_root, ["track"])
     recordings.unrecorded_chapters(listing, durations).write.parquet(f"{out_root}/unrecorded")
     return contents

@@ -31,7 +31,7 @@ from bookloom.operators.lifecycle import announce, announce_all
 from bookloom.session import materialize, scratch_path
 from bookloom.sources import objects as layout
 from bookloom.sources import read_table
-from bookloom.sources.store import write_results
+from bookloom.sources.store import PLACES, write_joined, write_results
 from bookloom.sources.versions import RunStore
 
 BOOK, CHAPTER, CHUNK = inventory.CHAPTER[:1], inventory.CHAPTER, inventory.CHUNK
@@ -116,8 +116,10 @@ def stitch_job(spark: SparkSession, store_root: str, tables: RunStore, asked: Da
     sounds = layout.scan_audio_segments(spark, store_root)
     ready = _asked(audio.chapters_ready_to_stitch(texts, sounds).filter("ready"), asked, CHAPTER)
     segments = layout.stitch_segments(sounds).join(ready, CHAPTER, "left_semi")
-    stitched = materialize(audio.stitch_chapters(segments), "stitched")
-    write_results("chapter_audio", stitched, store_root)
+    key, columns, _ = PLACES["chapter_audio"]
+    write_joined(segments.withColumn("path", F.format_string(key, *columns)), store_root, ["n", "name"])
+    stitched = materialize(segments.groupBy(*CHAPTER).agg(
+        F.count("*").alias("n_segments"), F.sum("size").alias("n_bytes")), "stitched")
     publish(tables, {"messages": announce("finished", stitched)})
     return stitched
 

@@ -9,6 +9,8 @@ same bytes on a retried task.
 from __future__ import annotations
 
 import posixpath
+import uuid
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,3 +53,27 @@ def write_objects(df: DataFrame, root: str, key_col: str = "path", content_col:
 
     ship_package()
     df.select(key_col, content_col).foreachPartition(write_partition)
+
+
+def write_joined(parts: DataFrame, root: str, order: list[str]) -> None:
+    """Write one object per ``path``: the ``content`` of its rows, joined in ``order``.
+
+    Rows are sorted on their way to the task that writes the object, which appends one after the
+    other. So an object can be larger than a task's memory, and than any value Spark can hold. It
+    appears under its name once it is whole.
+    """
+    def write_partition(rows):
+        from pyarrow import fs
+        filesystem, base = fs.FileSystem.from_uri(root)
+        for key, group in groupby(rows, key=lambda row: row["path"]):
+            path = posixpath.join(base, key)
+            filesystem.create_dir(posixpath.dirname(path), recursive=True)
+            part = f"{path}.{uuid.uuid4().hex}"
+            with filesystem.open_output_stream(part) as out:
+                for row in group:
+                    out.write(row["content"] or b"")
+            filesystem.move(part, path)
+
+    ship_package()
+    ordered = parts.repartition("path").sortWithinPartitions("path", *order)
+    ordered.select("path", "content").foreachPartition(write_partition)

@@ -62,3 +62,15 @@ def test_epub_files_become_uploads_in_batch_and_stream(spark):
                        jobs.batch_writer(f"{work}/out"))
     live = sorted((r.book_id, r.accepted) for r in spark.read.parquet(f"{work}/out/batch=*").collect())
     assert live == batch and sum(a for _, a in batch) == 2
+
+
+def test_parts_are_joined_in_order(spark, tmp_path):
+    """Numbers sort as numbers, missing parts add nothing, and a second run leaves the same objects."""
+    from bookloom.sources.store import write_joined
+    parts = [(f"b{i % 3}/x.bin", i, None if i == 4 else bytearray(f"<{i}>", "ascii")) for i in range(300)]
+    rows = spark.createDataFrame(parts, "path string, n int, content binary").repartition(7)
+    for _ in range(2):
+        write_joined(rows, str(tmp_path), ["n"])
+    for book in range(3):
+        assert (tmp_path / f"b{book}/x.bin").read_text() == "".join(f"<{i}>" for i in range(book, 300, 3) if i != 4)
+        assert len([f for f in (tmp_path / f"b{book}").iterdir() if f.suffix != ".crc"]) == 1
