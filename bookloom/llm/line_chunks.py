@@ -19,8 +19,8 @@ from bookloom.session import materialize
 #: A line with so many words fills several lines of a page: it is a passage by itself, and so
 #: are shorter lines in a row that have as many together.
 LONG_LINE = 50
-#: Captures, from the start of each line on, the shortest run of whole lines with so many words.
-RUN = rf"(?dm)^(?=([\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{LONG_LINE - 1}}}[^\x20\x09-\x0D][^\n]*+))"
+#: In a text whose words are a ``w`` each: from the start of each line with a word on, so many words.
+RUN = rf"(?dm)^(?=(w(?:\n*+w){{{LONG_LINE - 1}}}))"
 
 
 def is_long(line: Column) -> Column:
@@ -63,17 +63,42 @@ def line_chunks(text: Column) -> Column:
 
 
 def run_spans(text: Column) -> Column:
-    """The shortest runs of lines with ``LONG_LINE`` words: from each line on, and up to each line.
+    """The shortest runs of lines with ``LONG_LINE`` words (``at``, ``lines``): from each line that
+    has a word on, and up to each such line.
 
-    The second kind is found from the end of the text, in its reverse.
+    They are found in the text's outline, which has one letter for each word, so that time and
+    memory stay in proportion to the text. The second kind is found in its reverse.
     """
-    def size(passage: Column) -> Column:
-        return F.size(F.split(passage, "\n"))
+    outline = F.regexp_replace(F.regexp_replace(text, r"[^\x20\x09-\x0D]+", "w"), r"[\x20\x09\x0B-\x0D]+", "")
 
-    onward = F.transform(F.regexp_extract_all(text, F.lit(RUN), F.lit(1)), lambda run, at: _span(at, size(run), run))
-    upward = let(size(text), lambda n: F.transform(F.regexp_extract_all(F.reverse(text), F.lit(RUN), F.lit(1)), lambda run, k: let(
-        size(run), lambda lines: _span(n - k - lines, lines, F.reverse(run)))))
-    return F.concat(onward, upward)
+    def runs(outline: Column) -> Column:
+        lines = F.split(outline, "\n")
+        written = F.filter(F.transform(lines, lambda line, i: F.when(line != "", i)), F.isnotnull)
+
+        def sizes(outline: Column) -> Column:
+            return F.transform(F.regexp_extract_all(outline, F.lit(RUN), F.lit(1)), lambda run: 1 + F.length(run) - F.length(F.replace(run, F.lit("\n"), F.lit(""))))
+
+        def span(at: Column, lines: Column) -> Column:
+            return F.struct(at.cast("int").alias("at"), lines.cast("int").alias("lines"))
+
+        return let(written, lambda at: F.concat(
+            F.transform(sizes(outline), lambda n, k: span(F.get(at, k), n)),
+            F.transform(sizes(F.reverse(outline)), lambda n, k: span(F.get(at, F.size(at) - 1 - k) - n + 1, n))))
+
+    return let(outline, runs)
+
+
+def hashed_spans(text: Column) -> Column:
+    """Place (``at``, ``lines``) and ``hash`` of every chunk that is a passage and of every run."""
+    def place(span: Column) -> Column:
+        return F.shiftleft(span["at"].cast("long"), 32) + span["lines"]
+
+    chunks = F.transform(F.filter(chunk_spans(text), lambda c: is_passage(c["passage"])), place)
+    # As plain numbers, since Spark compares every struct of an array with every other.
+    places = F.array_distinct(F.concat(chunks, F.transform(run_spans(text), place)))
+    return let(F.transform(F.split(text, "\n"), lambda line: F.xxhash64(line)), lambda hashes: F.transform(places, lambda p: let(
+        F.struct(F.shiftright(p, 32).cast("int").alias("at"), p.bitwiseAND(0xFFFFFFFF).cast("int").alias("lines")),
+        lambda s: F.struct(s["at"].alias("at"), s["lines"].alias("lines"), F.xxhash64(F.slice(hashes, s["at"] + 1, s["lines"])).alias("hash")))))
 
 
 def is_passage(chunk: Column) -> Column:
@@ -113,9 +138,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     texts = docs.where("text IS NOT NULL").select(number.alias("doc"), F.xxhash64("text").alias("digest"), "text")
 
-    spans = F.concat(F.filter(chunk_spans(F.col("text")), lambda c: is_passage(c["passage"])), run_spans(F.col("text")))
-    hashed = F.transform(spans, lambda s: F.struct(s["at"].alias("at"), s["lines"].alias("lines"), F.xxhash64(s["passage"]).alias("hash")))
-    places = materialize(texts.select("doc", "digest", F.explode(F.array_distinct(hashed)).alias("span")).select("doc", "digest", "span.*"), "places")
+    places = materialize(texts.select("doc", "digest", F.explode(hashed_spans(F.col("text"))).alias("span")).select("doc", "digest", "span.*"), "places")
 
     first = places.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc", "digest", "at", "lines")).alias("first")).where("n > 1")
     wanted = first.groupBy("first.doc", "first.digest").agg(F.collect_list(F.struct("hash", "first")).alias("wanted"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 from pyspark.sql import functions as F
 
-from bookloom.llm.line_chunks import drop_repeated_passages, line_chunks
+from bookloom.llm.line_chunks import drop_repeated_passages, line_chunks, run_spans
 
 
 def chunks_of(spark, text):
@@ -61,6 +64,25 @@ def test_short_lines_with_fifty_words_together_are_a_passage(spark, documents):
         assert texts[i].split("\n") == [f"own {i}", f"more {i}", short[0], f"between {i}", short[1], f"last {i}"]
 
 
+def test_runs_are_the_shortest_with_fifty_words(spark, documents):
+    rng = random.Random(2)
+    texts = ["\n".join(" " * rng.randrange(2) + "wörd\t" * rng.choice([0, 0, 1, 3, 9, 24, 60]) for _ in range(rng.randrange(40))) for _ in range(200)]
+    for row in documents(*enumerate(texts)).select("text", run_spans(F.col("text")).alias("runs")).collect():
+        sizes = [len(line.split()) for line in row.text.split("\n")]
+        written = [i for i, n in enumerate(sizes) if n]
+        onward = {(i, next((j for j in range(i, len(sizes)) if sum(sizes[i:j + 1]) >= 50), None)) for i in written}
+        upward = {(next((i for i in range(j, -1, -1) if sum(sizes[i:j + 1]) >= 50), None), j) for j in written}
+        assert {(r["at"], r["at"] + r["lines"] - 1) for r in row.runs} == {(i, j) for i, j in onward | upward if None not in (i, j)}
+
+
+def test_time_grows_with_the_text(spark, documents):
+    """A megabyte of blank lines, and several of one word a line."""
+    docs = documents((1, "\n" * 1_000_000 + "end"), (2, "\n".join(f"word{i}" for i in range(600_000))))
+    began = time.time()
+    assert {r.doc_id: r.n_chars for r in drop_repeated_passages(docs).collect()} == {r.doc_id: r.n_chars for r in docs.collect()}
+    assert time.time() - began < 60
+
+
 def test_a_run_that_overlaps_its_first_place_stays(spark, documents):
     line = " ".join(f"w{i}" for i in range(30))
     assert by_id(drop_repeated_passages(documents((1, "\n".join([line] * 3)))))[1].startswith(f"{line}\n{line}")
