@@ -24,8 +24,8 @@ from bookloom.session import materialize
 #: Bits of a fingerprint. Fewer are cheaper to send but make more false suspects, which the
 #: comparison of texts clears: at a billion documents about one in a thousand.
 FINGERPRINT_BITS = 40
-#: Tasks that compare fingerprints; each holds one range of values.
-OWNERS = 64
+#: Rows whose fingerprints one task compares, on average; each task holds one range of values.
+OWNED = 2_000_000
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
@@ -57,7 +57,7 @@ def golomb_decode(data: bytes) -> np.ndarray:
 SCHEMA = "block string, bit long, row long, doc_id long, text binary, sha256 string, owner int, codes binary, repeated binary"
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], n_owners: int) -> Iterator[pa.RecordBatch]:
     """Rows with their digest and the place of their bit, then one message per owner.
 
     A block is one batch of rows. A fingerprint that a block holds several times is sent
@@ -70,8 +70,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = [hashlib.sha256(t).digest() for t in texts]
         prints = np.array([int.from_bytes(d[:8], "big") >> (64 - FINGERPRINT_BITS) for d in digests], dtype=np.uint64)
         values, place, copies = np.unique(prints, return_inverse=True, return_counts=True)
-        owners = (values * np.uint64(OWNERS) >> np.uint64(FINGERPRINT_BITS)).astype(np.int64)
-        starts = np.searchsorted(owners, np.arange(OWNERS + 1))
+        owners = (values * np.uint64(n_owners) >> np.uint64(FINGERPRINT_BITS)).astype(np.int64)
+        starts = np.searchsorted(owners, np.arange(n_owners + 1))
         first_bit = np.concatenate([[0], np.cumsum((np.diff(starts) + 7) // 8 * 8)])
         bits = np.arange(len(values)) - starts[owners] + first_bit[owners]
         n = len(texts)
@@ -79,7 +79,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "block": [block] * n, "bit": bits[place], "row": np.arange(n), "doc_id": batch.column("doc_id"),
             "text": pa.array(texts, pa.binary()), "sha256": [d.hex() for d in digests],
             "owner": pa.nulls(n, pa.int32()), "codes": pa.nulls(n, pa.binary()), "repeated": pa.nulls(n, pa.binary())})
-        parts = [(o, slice(starts[o], starts[o + 1])) for o in range(OWNERS) if starts[o] < starts[o + 1]]
+        parts = [(o, slice(starts[o], starts[o + 1])) for o in range(n_owners) if starts[o] < starts[o + 1]]
         m = len(parts)
         yield pa.RecordBatch.from_pydict({
             "block": [block] * m, "bit": pa.nulls(m, pa.int64()), "row": pa.nulls(m, pa.int64()),
@@ -114,7 +114,9 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     group has no other. ``text_sha256`` is the digest of the lower-cased text in UTF-8.
     """
     ship_package()
-    sent = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(_blocks, SCHEMA), "sent")
+    owners = 16 + docs.count() // OWNED
+    sent = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
+        lambda batches: _blocks(batches, owners), SCHEMA), "sent")
     rows, messages = sent.where("owner IS NULL"), sent.where("owner IS NOT NULL")
     answers = messages.select("block", "owner", "codes", "repeated").groupBy("owner").applyInPandas(
         _answer, "block string, owner int, bits binary")

@@ -69,7 +69,9 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     half = F.when(F.col("bit") < 32, F.col("fingerprint").bitwiseAND(0xFFFFFFFF)).otherwise(
         F.shiftrightunsigned("fingerprint", 32))
     left_out = F.expr("~shiftleft(1L, bit % 32)")
-    variants = prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).select(
+    # Few bytes become 64 times as many, so they are spread first.
+    spread = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    variants = spread.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).select(
         "fingerprint", half.bitwiseAND(left_out).bitwiseOR(F.expr("shiftleft(cast(bit AS long), 32)")).alias("key"))
     shared = materialize(
         variants.groupBy("key").agg(F.count("*").alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
