@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookloom.functions.scans import running_sums
+from bookloom.functions.scans import message_bucket, previous_in_order, running_sums
 
 EVENT_FIELDS = ["message_id", "published_at", "operation", "book_id", "chapter_id",
                 "chapter_title", "chunk_index", "status"]
@@ -176,6 +176,25 @@ def latest_status(writes: DataFrame) -> DataFrame:
                     "w.book_id", "w.published_at"))
 
 
+def status_history(writes: DataFrame) -> DataFrame:
+    """Validity of every status: from the message that set it to the one that set another.
+
+    Columns: entity_type, entity_id, status, from_message_id, to_message_id (null while it
+    lasts). Writes that repeat the current status start nothing new.
+    """
+    key = ["entity_type", "entity_id"]
+    before = previous_in_order(writes.select(*key, "status", "message_id"), key, ["message_id"], "status", "before", message_bucket())
+    changes = before.filter(~F.col("status").eqNullSafe(F.col("before"))).withColumn("back", -F.col("message_id"))
+    # The next change is the previous one when going back in time.
+    ended = previous_in_order(changes, key, ["back"], "message_id", "to_message_id", -message_bucket())
+    return ended.select(*key, "status", F.col("message_id").alias("from_message_id"), "to_message_id")
+
+
+def statuses_at(history: DataFrame, message_id: int) -> DataFrame:
+    """Status of every entity just after a message, from :func:`status_history`."""
+    return history.filter((F.col("from_message_id") <= message_id) & (F.coalesce(F.col("to_message_id") > message_id, F.lit(True))))
+
+
 def chapter_members(ev: DataFrame) -> DataFrame:
     """Chapters in each book's set after the whole log (last add/remove is an add)."""
     op = F.col("operation")

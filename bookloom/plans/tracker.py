@@ -40,6 +40,13 @@ def track_statuses(spark: SparkSession, root: str) -> DataFrame:
     return tracker_state(spark, root).status_table()
 
 
+def status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every status that a book, chapter or chunk ever had, and from when to when it held."""
+    state = tracker_state(spark, root)
+    history = tracking.status_history(tracking.status_writes(state.distinct, state.completions))
+    return history.withColumn("since", messages.delivered_at(F.col("from_message_id")))
+
+
 def book_progress(spark: SparkSession, root: str) -> DataFrame:
     """The status report of every tracked book."""
     return reports.book_progress(tracker_state(spark, root))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookloom import schemas
-from bookloom.operators import daily, messages
+from bookloom.operators import daily, messages, reports, tracking
 from bookloom.plans import tracker
 from bookloom.sources.versions import RunStore
 
@@ -119,3 +119,15 @@ def test_stored_state_is_that_of_the_whole_log(spark, medium):
 def test_odd_tables(spark, data_dir):
     rows = tracker.daily_book_progress(spark, os.path.join(data_dir, "odd"))
     assert rows.count() == rows.select("day", "book_id").distinct().count() > 0
+
+
+def test_history_tells_the_statuses_after_any_message(spark, log, events):
+    """Made-up events; the history must agree with a replay of the log up to the message."""
+    valid = messages.valid_tracker_events(log)
+    state = reports.TrackerState(valid)
+    history = tracking.status_history(tracking.status_writes(state.distinct, state.completions)).cache()
+    assert history.filter("from_message_id >= to_message_id").count() == 0
+    for message, _ in (events[0], events[70], events[-1]):
+        replayed = reports.TrackerState(valid.filter(F.col("message_id") <= message)).statuses
+        want = sorted(tuple(r) for r in replayed.select("entity_type", "entity_id", "status").collect())
+        assert sorted(r[:3] for r in map(tuple, tracking.statuses_at(history, message).collect())) == want

@@ -114,6 +114,9 @@ FILTER_CASES = [
     ("tale", "http" * 5 + "www." * 5, None),
     ("tale", "", "empty"),
     ("tale", "   ", "symbol_ratio"),
+    ("tale", "abcdef....", "symbol_ratio"),
+    ("tale", "www." * 5 + "words" * 9, None),
+    ("tale", "www." * 6 + "words" * 9, "link_count"),
 ]
 
 
