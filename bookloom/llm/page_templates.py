@@ -31,7 +31,7 @@ MENU_SHARE = 0.8
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var".split())
 #: Elements that never hold article text.
-ASIDE = set("head nav footer aside script style noscript template dialog menu button select textarea iframe object svg canvas audio video".split())
+ASIDE = set("head title nav footer aside script style noscript template dialog menu button select textarea iframe object svg canvas audio video".split())
 ARTICLE = {"article", "main"}
 #: The path of a heading.
 HEADING = re.compile(r"/h[1-6](\.[^/]*)?$")
@@ -42,7 +42,18 @@ ASIDE_WORDS = set("""ad ads advert adverts advertisement advertising banner brea
 ASIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
 #: Such a word says that the element only has the thing beside it, as in ``with-sidebar``.
 BESIDE = {"has", "no", "with", "without"}
+#: Words that only say what an element is for the layout, as in ``comments-area``.
+LAYOUT = set("area block body box container content inner item list outer section thread wrap wrapper".split())
 HEADINGS = {f"h{n}" for n in range(1, 7)}
+#: What a page's head may hold; anything else ends it, with or without an end tag.
+HEAD = set("base head link meta noscript script style template title".split())
+#: Opening one of these closes those named, as far as the last element listed: end tags may be left out.
+CLOSES = {
+    "li": (["li"], {"ul", "ol", "menu"}), "dt": (["dt", "dd"], {"dl"}), "dd": (["dt", "dd"], {"dl"}),
+    "td": (["td", "th"], {"table"}), "th": (["td", "th"], {"table"}), "tr": (["td", "th", "tr"], {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (["td", "th", "tr", "thead", "tbody", "tfoot"], {"table"}))}
+#: Longer paths keep a hash of their front part, so that deep nesting takes no more room.
+LONGEST_PATH = 500
 #: The path of an element with a name that may mark such a thing.
 NAMED = rf"[.]({'|'.join(sorted(ASIDE_WORDS))})([.][^/]*)?$"
 
@@ -67,6 +78,7 @@ class Page(HTMLParser):
         self.stack: list[tuple[str, str, bool, bool, tuple[int, ...], int]] = [("", "", False, False, (), 0)]
         self.text: list[str] = []
         self.links, self.linked = 0, 0
+        self.in_head = False
         self.feed(html)
         self.close()
         self.end_block()
@@ -91,6 +103,11 @@ class Page(HTMLParser):
             if self.stack[depth][0] in within:
                 return
 
+    def leave_head(self) -> None:
+        self.end_block()
+        self.leave("head", set())
+        self.in_head = False
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
             self.links += 1
@@ -99,7 +116,9 @@ class Page(HTMLParser):
         article = self.stack[-1][3]
         role = given.get("role", "").lower()
         form = tag == "form" or role == "form"
-        named = tag not in ARTICLE | HEADINGS | {"html", "body", "form", "header"} and bool(ASIDE_WORDS & set(words)) and not BESIDE & set(words)
+        # An article inside of an article may be a reader's comment on it.
+        plain = HEADINGS | {"html", "body", "form", "header", "main"} | (set() if article else ARTICLE)
+        named = tag not in plain and bool(ASIDE_WORDS & set(words)) and not BESIDE & set(words)
         marked = (tag in ASIDE or (tag == "header" and not article) or role in ASIDE_ROLES or "hidden" in given or (named and not article))
         if tag in VOID:
             self.text.append(" ")
@@ -107,19 +126,25 @@ class Page(HTMLParser):
         if tag in INLINE and not (marked or named or form):
             return
         self.end_block()
+        if self.in_head and tag not in HEAD:
+            self.leave_head()
         if tag not in INLINE:
             self.leave("p", {"div", "article", "main", "section", "td", "li", "blockquote"})
-        if tag == "li":
-            self.leave("li", {"ul", "ol", "menu"})
+        closed, within = CLOSES.get(tag, ((), set()))
+        for other in closed:
+            self.leave(other, within)
         _, path, aside, article, names, forms = self.stack[-1]
         if tag == "body":
             aside = False
+        if len(path) > LONGEST_PATH:
+            path = xxhash.xxh64_hexdigest(path)
         path = path if tag in ("p", *INLINE) and not named else f"{path}/{'.'.join([tag, *words])}"
         if named and article:
             names = (*names, len(self.named))
-            self.named.append((path, set(words) <= ASIDE_WORDS))
+            self.named.append((path, set(words) <= ASIDE_WORDS | LAYOUT))
         self.stack.append((tag, path, aside or marked, article or tag in ARTICLE, names, forms + form))
         self.opened.append(path)
+        self.in_head |= tag == "head"
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -131,6 +156,8 @@ class Page(HTMLParser):
             self.leave(tag, set())
 
     def handle_data(self, data: str) -> None:
+        if self.in_head and self.stack[-1][0] == "head" and data.strip():
+            self.leave_head()
         self.text.append(data)
         if self.links:
             self.linked += len("".join(data.split()))
@@ -230,10 +257,11 @@ def _menus(blocks: list[tuple[str, str, bool, float, tuple[int, ...]]]) -> set[s
 def article_text(html: str | None, template: list[int] | None, menus: list[str] | None, asides: list[str] | None = None) -> str:
     """The article of one page, its blocks joined by spaces; empty if there is none.
 
-    Template text is left out everywhere. Elements that declare an article bound it. Otherwise
-    it is all other text, less links in menus; headings stay, and so do links where nothing
-    else is left. Without the host's ``menus`` the page alone tells them. Where most of a declared article is on the host's other pages
-    too, these are versions of one article and not a template: then all of it stays.
+    Template text and menus are left out, and what is left are the slots. Elements that declare
+    an article bound it if they hold most of that text; else they are teasers beside it. Headings
+    stay, and so do links where nothing else is left. Without the host's ``menus`` the page alone
+    tells them. Where most of a declared article is on the host's other pages too, these are
+    versions of one article and not a template: then all of it stays.
     """
     if not html:
         return ""
@@ -241,14 +269,14 @@ def article_text(html: str | None, template: list[int] | None, menus: list[str]
     left_out = _asides(page, asides) if page.named else set()
     blocks = [block for block in page.blocks if left_out.isdisjoint(block[4])]
     fixed = set() if template is None else set(template)
-    declared = [(path, text) for path, text, article, *_ in blocks if article]
-    if declared:
-        whole = " ".join(text for _, text in declared)
-        own = " ".join(text for path, text in declared if _key(path, text) not in fixed)
-        return own if 2 * len(own) >= len(whole) else whole
     listed = _menus(blocks) if menus is None else set(menus)
     free = [(path, text, linked) for path, text, _, linked, _ in blocks if _key(path, text) not in fixed]
     own = [text for path, text, linked in free if linked < MENU_SHARE or path not in listed or HEADING.search(path)]
+    declared = [(path, text) for path, text, article, *_ in blocks if article]
+    whole = " ".join(text for _, text in declared)
+    if declared and 2 * len(whole) >= len(" ".join(own)):
+        varying = " ".join(text for path, text in declared if _key(path, text) not in fixed)
+        return varying if 2 * len(varying) >= len(whole) else whole
     return " ".join(own or [text for _, text, _ in free])
 
 

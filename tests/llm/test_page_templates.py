@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from bookloom.llm.page_templates import article_text, extract_articles
@@ -24,6 +26,27 @@ def test_a_telling_name_alone_does_not_drop_article_text():
     assert article_text(html, None, [], ["/article/div.comments"]) == "Title Related work Trees."
 
 
+def test_a_teaser_card_does_not_displace_the_story():
+    story = "A long story goes on and on. " * 20
+    html = f"<body><div><p>{story}</p></div><article class='card'><a href=x>Teaser</a></article>"
+    assert article_text(html, None, None) == story.strip()
+
+
+def test_end_tags_and_the_body_may_be_left_out():
+    assert article_text("<html><head><title>T</title><meta name=x><p>Hello <b>there</b><p>More", None, None) == "Hello there More"
+    assert article_text("<head><title>T</title>Text at once", None, None) == article_text("<title>T</title>Text at once", None, None) == "Text at once"
+    cells = article_text("<table>" + "<tr><th>a<td>b" * 20_000, None, None)
+    assert cells == " ".join(["a b"] * 20_000)
+    began = time.time()
+    assert article_text("<div class=deep>x" * 20_000, None, None) == " ".join("x" * 20_000) and time.time() - began < 10
+
+
+def test_reader_comments_in_an_article_are_left_out():
+    html = """<main><p>The story itself.</p><div id="comments" class="comments-area"><p>Nice one!</p></div>
+    <article class="comment"><p>I agree.</p></article><section class="comments-on-method"><p>Method.</p></section></main>"""
+    assert article_text(html, None, None) == "The story itself. Method."
+
+
 def test_a_form_around_the_page_is_no_form_to_fill_in():
     page = "<body><form><div><p>The whole text of this page.</p><form>Search</form></div></form>"
     assert article_text(page, None, None) == "The whole text of this page."
