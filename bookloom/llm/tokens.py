@@ -9,6 +9,7 @@ from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Pieces remembered by one worker process, about 250 MB at most. Beyond that, new ones are encoded each time.
 REMEMBERED = 1_000_000
@@ -21,6 +22,13 @@ SPACED = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 WORD = re.compile(f"[^{SPACE}]+")
 #: Python takes these for white space too.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
+#: Latin, Greek and Cyrillic letters, which are letters in every version of Unicode.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ʯΆΈ-ΊΌΎ-ΡΣ-ϵЀ-ҁҊ-ԯ"
+LETTER = re.compile(f"[{LETTERS}]")
+#: Such letters alone, with the blank before them.
+PLAIN = re.compile(f" ?[{LETTERS}]+")
+#: As SPACED, but letters at the start of a word are parted from the ASCII punctuation or digits behind them.
+PARTED = re.compile(f" ?[{LETTERS}]+(?=[\\x00-@\\[-`{{-\\x7f{SPACE}]|\\Z)|{SPACED.pattern}")
 
 
 def words(text: str) -> list[str]:
@@ -32,7 +40,8 @@ class TextEncoder:
 
     Vocabularies never join characters across white space, except for the one blank before a
     word, which a byte-level vocabulary keeps and one with word ends drops. So a text's ids
-    are those of its pieces, one after the other.
+    are those of its pieces, one after the other. Where the vocabulary also parts letters from
+    what follows them, they are pieces of their own, so that punctuation makes no new ones.
     """
 
     def __init__(self, tokenizer: str):
@@ -43,10 +52,28 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
         keeps_space = self._ids("a b c") != self._ids("a\nb\nc")
-        self.pieces = SPACED.findall if keeps_space else words
+        self.merger = Tokenizer(self.tokenizer.model) if self._parts_letters() else None
+        self.pieces = PARTED.findall if self.merger else SPACED.findall if keeps_space else words
         # Something that stands between pieces, keeps them apart and has an id that no piece has.
         self.mark, self.between = ("\n", "\n") if keeps_space else ("\0", " \0 ")
         [self.mark_id] = self._ids(self.mark)
+        if self.merger:
+            vocabulary = self.tokenizer.get_vocab()
+            self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self.lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+            # The character that stands for each byte in the vocabulary.
+            self.signs = np.arange(256, dtype="<u2")
+            for char in [" ", *filter(LETTER.match, map(chr, range(ord("ԯ") + 1)))]:
+                self.signs[list(char.encode())] = list(map(ord, self.tokenizer.pre_tokenizer.pre_tokenize_str(char)[0][0]))
+
+    def _parts_letters(self) -> bool:
+        """Whether letters are always parted from other characters behind them, and not changed or cut otherwise."""
+        cut, model = self.tokenizer.pre_tokenizer, self.tokenizer.model
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        return (
+            isinstance(cut, ByteLevel) and cut.use_regex and not cut.add_prefix_space and self.tokenizer.normalizer is None
+            and not getattr(model, "end_of_word_suffix", "") and not getattr(model, "continuing_subword_prefix", "")
+            and set(ByteLevel.alphabet()) <= self.tokenizer.get_vocab().keys() and not any(map(PLAIN.match, added)))
 
     def __reduce__(self) -> tuple:
         return TextEncoder, (self.source,)
@@ -55,6 +82,22 @@ class TextEncoder:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of each piece."""
+        plain = list(filter(PLAIN.fullmatch, pieces)) if self.merger else []
+        if not plain:
+            return self._encode_any(pieces)
+        return self._merge(plain) | self._encode_any(list(set(pieces).difference(plain)))
+
+    def _merge(self, plain: list[str]) -> dict[str, bytes]:
+        """Ids of pieces of letters alone. The library only merges them, without looking for places to cut, in half the time."""
+        signs = self.signs[np.frombuffer("\n".join(plain).encode(), np.uint8)].tobytes().decode("utf-16-le").split("\n")
+        ids = np.array(self.merger.encode_batch_fast([signs], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum(list(map(len, signs)))
+        stops = (np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right") * 4).tolist()
+        data = ids.tobytes()
+        return {piece: data[start:stop] for piece, start, stop in zip(plain, [0, *stops[:-1]], stops, strict=True)}
+
+    def _encode_any(self, pieces: list[str]) -> dict[str, bytes]:
         """Ids of each piece. One call for all of them costs half of what a call for each does."""
         alone = [p for p in pieces if self.mark in p or p.isspace()]
         found = {p: np.array(self._ids(p), "<u4").tobytes() for p in alone}

@@ -33,6 +33,21 @@ def test_word_wise_encoding_is_exact():
     same()
 
 
+@needs_tokenizer
+def test_letters_are_encoded_once_whatever_follows_them():
+    encoder, plain = TextEncoder(read_tokenizer(PATH)), Tokenizer.from_file(PATH)
+    for text in ["a wörd wörd, wörd. wörd?! wörd's wörd2", "Ωmega, жизнь. ab漢 abÆ漢, e\u0301a, x² ×a ab<|endoftext|>c, a_b \0a\0 a\x1cb"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert [piece for piece in encoder.known if "wörd" in piece] == [" wörd"]
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(st.sampled_from("aéжΩst' .,\n1_漢\u0301²×\0\x1c\x85"), max_size=20))
+    def same(text):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+    same()
+
+
 @needs_tokenizer
 def test_files_hold_every_document_in_order(spark, documents):
     texts = {i * 3 % 101: f"document {i} " * (i * 7 % 60) for i in range(101)}
